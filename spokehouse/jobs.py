@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.plans import audits as A
 from spokehouse.plans import gold as G
+from spokehouse.plans import reports as R
 from spokehouse.plans.layers import WarehouseBuild
+from spokehouse.sources.schemas import BRONZE_TABLES
 from spokehouse.sources.warehouse import new_run_id
 
 
@@ -138,3 +141,162 @@ def unique_key_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     if clean:
         b.publish("silver", clean, run_id)
     return report
+
+
+# -- reports over published gold ------------------------------------------
+
+def _gold(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return _build(spark, source_dir).gold()
+
+
+def _silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return _build(spark, source_dir).silver()
+
+
+def sales_summary(spark: SparkSession, source_dir: str, first_year: int | None = None,
+                  last_year: int | None = None) -> DataFrame:
+    """Revenue, buying customers, revenue per customer, orders and units."""
+    return R.sales_summary(_gold(spark, source_dir), first_year, last_year)
+
+
+def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sales_by_country(_gold(spark, source_dir))
+
+
+def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sales_by_country_year(_gold(spark, source_dir))
+
+
+def sales_by_age_band(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return R.sales_by_age_band(_gold(spark, source_dir), as_of)
+
+
+def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sales_by_category(_gold(spark, source_dir))
+
+
+def sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sales_trend(_gold(spark, source_dir))
+
+
+def product_performance(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return R.product_performance(_gold(spark, source_dir), n)
+
+
+def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.customer_behavior(_gold(spark, source_dir))
+
+
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.customer_360(_gold(spark, source_dir))
+
+
+def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.category_yoy_growth(_gold(spark, source_dir))
+
+
+def cumulative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.cumulative_revenue(_gold(spark, source_dir))
+
+
+def top_customers(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
+    return R.top_customers(_gold(spark, source_dir), n)
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.new_vs_returning_customers(_gold(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.customer_cohort_retention(_gold(spark, source_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return R.customer_rfm_scores(_gold(spark, source_dir), as_of)
+
+
+def product_pairs_in_orders(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
+    return R.product_pairs_in_orders(_gold(spark, source_dir), min_orders)
+
+
+def age_band_by_country(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return R.age_band_by_country(_gold(spark, source_dir), as_of)
+
+
+def gender_mix_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.gender_mix_by_category(_gold(spark, source_dir))
+
+
+def product_line_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.product_line_mix_by_year(_gold(spark, source_dir))
+
+
+def subcategory_rank_within_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.subcategory_rank_within_category(_gold(spark, source_dir))
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.monthly_active_customers(_gold(spark, source_dir))
+
+
+# -- audits -----------------------------------------------------------------
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unresolved fact keys per key column; a warning, never a failure."""
+    return A.check_foreign_keys(_gold(spark, source_dir))
+
+
+def unmatched_category_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.unmatched_category_ids(_silver(spark, source_dir))
+
+
+def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.calendar_gaps(_gold(spark, source_dir)["dim_dates"])
+
+
+def sales_with_historical_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return A.sales_with_historical_cost(s["crm_sales_details"], s["crm_product_info"])
+
+
+def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.product_cost_history(_silver(spark, source_dir)["crm_product_info"])
+
+
+def shipping_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.shipping_delay_stats(_silver(spark, source_dir)["crm_sales_details"])
+
+
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.order_summary(_silver(spark, source_dir)["crm_sales_details"])
+
+
+def fact_fanout_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return A.fact_fanout_check(b.silver(), b.gold())
+
+
+def sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.sales_repair_audit(_build(spark, source_dir).bronze.crm_sales_details)
+
+
+def check_trimmed_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.check_trimmed_names(_silver(spark, source_dir)["crm_cust_info"])
+
+
+def customer_source_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_source_match(_silver(spark, source_dir))
+
+
+def orphan_erp_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.orphan_erp_records(_silver(spark, source_dir))
+
+
+def duplicate_bronze_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir).bronze
+    return A.duplicate_bronze_rows({t: b.table(t) for t in BRONZE_TABLES})
+
+
+def bronze_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir).bronze
+    return A.bronze_profile({t: b.table(t) for t in BRONZE_TABLES})

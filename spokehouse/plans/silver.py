@@ -86,13 +86,10 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     return with_validity(clean_product_columns(latest_product_records(crm_prd_info)))
 
 
-def silver_sales(crm_sales_details: DataFrame, strict: bool = True) -> DataFrame:
-    """Row-by-row cleaning of sales lines; no row is dropped or deduplicated.
-
-    A single projection: no shuffle, one pass over the input.
-    """
+def silver_sales_columns(strict: bool = True) -> list:
+    """The silver sales columns as expressions over one bronze sales row."""
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
-    return crm_sales_details.select(
+    return [
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_key"),
         F.col("sls_cust_id").cast("long").alias("customer_id"),
@@ -102,7 +99,15 @@ def silver_sales(crm_sales_details: DataFrame, strict: bool = True) -> DataFrame
         C.repair_sales_amount(s, q, p).cast("double").alias("sales_amount"),
         F.col(q).alias("quantity"),
         C.derive_unit_price(s, q, p).cast("double").alias("unit_price"),
-    )
+    ]
+
+
+def silver_sales(crm_sales_details: DataFrame, strict: bool = True) -> DataFrame:
+    """Row-by-row cleaning of sales lines; no row is dropped or deduplicated.
+
+    A single projection: no shuffle, one pass over the input.
+    """
+    return crm_sales_details.select(*silver_sales_columns(strict))
 
 
 def silver_erp_customers(erp_cust_az12: DataFrame, as_of=None) -> DataFrame:
