@@ -33,6 +33,10 @@ def local_session(cores: int = 8, app: str = "spokehouse", **conf: str) -> Spark
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # Let the JIT compile large generated methods: wide cleaning
+        # projections otherwise run as interpreted bytecode.
+        .config("spark.driver.extraJavaOptions", "-XX:-DontCompileHugeMethods")
+        .config("spark.executor.extraJavaOptions", "-XX:-DontCompileHugeMethods")
     )
     for k, v in conf.items():
         builder = builder.config(k, v)
