@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from spokehouse.plans import audits as A
 from spokehouse.plans import gold as G
 from spokehouse.plans import reports as R
+from spokehouse.plans.ingest import BronzeLoader
 from spokehouse.plans.layers import WarehouseBuild
+from spokehouse.sources import landing as L
+from spokehouse.sources.bronze import read_landing, read_ledger
 from spokehouse.sources.schemas import BRONZE_TABLES
 from spokehouse.sources.warehouse import new_run_id
 
@@ -300,3 +303,46 @@ def duplicate_bronze_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir).bronze
     return A.bronze_profile({t: b.table(t) for t in BRONZE_TABLES})
+
+
+# -- landing folder and bronze load ---------------------------------------
+
+def _landing(spark: SparkSession, source_dir: str):
+    return read_landing(spark, source_dir), read_ledger(spark, source_dir)
+
+
+def pending_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing files the next bronze load would read, with routing and line counts."""
+    lines, ledger = _landing(spark, source_dir)
+    return L.pending_landing_files(lines, ledger)
+
+
+def landing_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each landing file's header against the bronze schema of its target table."""
+    lines, _ = _landing(spark, source_dir)
+    return L.header_check(lines)
+
+
+def bronze_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine every landing field its bronze column cannot store."""
+    b = _build(spark, source_dir)
+    lines, _ = _landing(spark, source_dir)
+    return _publish_one(b, "quarantine", "bronze_type_violations", L.type_violations(lines))
+
+
+def ledger_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger names recorded more than once or matching no landing file."""
+    lines, ledger = _landing(spark, source_dir)
+    names = lines.select("file_name").distinct().withColumn("_in", F.lit(True))
+    counts = ledger.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("times_recorded"))
+    out = counts.join(names, "file_name", "left").select(
+        "file_name", "times_recorded", F.col("_in").isNotNull().alias("in_landing"))
+    return out.where((F.col("times_recorded") > 1) | ~F.col("in_landing"))
+
+
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load landing files not yet in the ledger into the bronze tables, once each."""
+    b = _build(spark, source_dir)
+    lines, ledger = _landing(spark, source_dir)
+    return BronzeLoader(spark, b.wh.path("bronze_load")).load(lines, ledger)
