@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.plans import analytics as AN
 from spokehouse.plans import audits as A
 from spokehouse.plans import gold as G
 from spokehouse.plans import reports as R
@@ -346,3 +347,35 @@ def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
     lines, ledger = _landing(spark, source_dir)
     return BronzeLoader(spark, b.wh.path("bronze_load")).load(lines, ledger)
+
+
+# -- analytics at scale -------------------------------------------------------
+
+def approx_buyers_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per country and order month, exact revenue."""
+    return AN.approx_buyers_by_country_month(_gold(spark, source_dir))
+
+
+def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value."""
+    return AN.order_value_quantiles(_silver(spark, source_dir)["crm_sales_details"])
+
+
+def approx_top_products(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    """The products on the most sales lines, with line counts."""
+    return AN.approx_top_products(_silver(spark, source_dir)["crm_sales_details"], n)
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM ids that are one person, as connected components of shared keys and names."""
+    return AN.customer_identity_clusters(_silver(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """Behavioural customer segments by k-means."""
+    return AN.customer_segments(_gold(spark, source_dir), k=k)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
+    """Revenue forecast per country for the months after the last order."""
+    return AN.monthly_revenue_forecast(_gold(spark, source_dir), horizon)
