@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokehouse.sources import storage
 from spokehouse.sources.landing import FILE_KEY, file_validity, landing_files, typed_rows
@@ -70,10 +71,25 @@ class BronzeLoader:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _schema(self, name: str) -> T.StructType:
+        key = [T.StructField("folder", T.StringType()), T.StructField("file_name", T.StringType()),
+               T.StructField("modified_at", T.TimestampNTZType())]
+        batch = [T.StructField(BATCH, T.StringType())]
+        if name == "_load_log":
+            return T.StructType(key + [T.StructField("target_table", T.StringType()),
+                                       T.StructField("status", T.StringType()),
+                                       T.StructField("rows_loaded", T.LongType())] + batch)
+        if name == "processed_files":
+            return T.StructType([T.StructField("file_name", T.StringType())] + batch)
+        return T.StructType(key + [T.StructField("line_no", T.IntegerType())]
+                            + list(BRONZE_SCHEMAS[name].fields) + batch)
+
     def _read(self, name: str) -> DataFrame | None:
-        if not storage.exists(self.spark, self.path(name)):
+        if name == "_load_log" and not storage.exists(self.spark, self.path(name)):
             return None
-        return self.spark.read.parquet(self.path(name))
+        if not storage.exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], self._schema(name))
+        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
 
     def load_log(self) -> DataFrame | None:
         return self._read("_load_log")
