@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokehouse.sources import storage
-from spokehouse.sources.landing import FILE_KEY, file_validity, landing_files, typed_rows
+from spokehouse.sources.landing import FILE_KEY, data_lines, file_validity, landing_files, typed_rows
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
 
 REPORT_COLUMNS = [*FILE_KEY, "target_table", "status", "rows_loaded"]
@@ -29,7 +29,7 @@ BATCH = "load_batch"
 
 
 def file_statuses(lines: DataFrame, ledger_names: DataFrame, loaded_before: DataFrame | None = None,
-                  loaded_before_status: str = "ledger") -> DataFrame:
+                  loaded_before_status: str = "ledger", parsed: DataFrame | None = None) -> DataFrame:
     """Status of each landing file: ledger, repeat, failed or loaded.
 
     ``ledger_names`` are names loaded before this load; ``loaded_before``
@@ -37,7 +37,7 @@ def file_statuses(lines: DataFrame, ledger_names: DataFrame, loaded_before: Data
     ``loaded_before_status``. Among the other versions of a name, ordered by
     modification time, the first that parses is loaded; later ones repeat.
     """
-    files = landing_files(lines).join(file_validity(lines), FILE_KEY)
+    files = landing_files(lines).join(file_validity(lines, parsed), FILE_KEY)
     ledger = ledger_names.where(F.col("file_name").isNotNull()).select(
         F.col("file_name").alias("_l")).distinct().withColumn("_in_ledger", F.lit(True))
     files = files.join(ledger, F.col("file_name") == F.col("_l"), "left").drop("_l")
@@ -125,14 +125,17 @@ class BronzeLoader:
         before = None
         if log is not None:
             before = log.where(F.col("status") == "loaded").select("file_name")
-        report = file_statuses(new_lines, source_ledger, before, loaded_before_status)
+        # Lines are split and matched to their header once; the checks and
+        # every bronze table read the checkpointed result.
+        parsed = data_lines(new_lines).checkpoint(eager=True)
+        report = file_statuses(new_lines, source_ledger, before, loaded_before_status, parsed)
         report = report.checkpoint(eager=True)
         batch = self._batch_id(report)
         if batch is not None:
             loaded = report.where(F.col("status") == "loaded").select(*FILE_KEY, "target_table")
             for table in BRONZE_SCHEMAS:
                 files_of = loaded.where(F.col("target_table") == table).select(*FILE_KEY)
-                rows = typed_rows(new_lines, table).join(files_of, FILE_KEY, "left_semi")
+                rows = typed_rows(new_lines, table, parsed).join(files_of, FILE_KEY, "left_semi")
                 self._write(rows.withColumn(BATCH, F.lit(batch)), table)
             self._write(loaded.select("file_name").withColumn(BATCH, F.lit(batch)), "processed_files")
             self._write(report.withColumn(BATCH, F.lit(batch)), "_load_log")

@@ -66,7 +66,7 @@ class WarehouseBuild:
         if name == "crm_product_info":
             return S.silver_products(b.crm_prd_info)
         if name == "crm_sales_details":
-            return S.silver_sales(b.crm_sales_details, strict)
+            return S.silver_sales(b.table("crm_sales_details", spread_scan=True), strict)
         if name == "erp_customer_info":
             return S.silver_erp_customers(b.erp_cust_az12, self.as_of)
         if name == "erp_customer_locations":

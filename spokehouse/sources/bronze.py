@@ -50,14 +50,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of the six typed bronze tables."""
-    return conform(spread(spark.read.parquet(table_path(source_dir, name))), BRONZE_SCHEMAS[name])
+def read_bronze(spark: SparkSession, source_dir: str, name: str, spread_scan: bool = False) -> DataFrame:
+    """One of the six typed bronze tables.
+
+    ``spread_scan`` suits plans whose next steps are narrow (projections);
+    a plan that shuffles by key anyway gains nothing from it.
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    return conform(spread(df) if spread_scan else df, BRONZE_SCHEMAS[name])
 
 
 def read_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing CSV files as lines: (folder, file_name, modified_at, line_no, line)."""
-    return conform(spark.read.parquet(table_path(source_dir, "landing_lines")), LANDING_SCHEMA)
+    return conform(spread(spark.read.parquet(table_path(source_dir, "landing_lines"))), LANDING_SCHEMA)
 
 
 def read_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,5 +82,5 @@ class Bronze:
             return read_bronze(self.spark, self.source_dir, name)
         raise AttributeError(name)
 
-    def table(self, name: str) -> DataFrame:
-        return read_bronze(self.spark, self.source_dir, name)
+    def table(self, name: str, spread_scan: bool = False) -> DataFrame:
+        return read_bronze(self.spark, self.source_dir, name, spread_scan)

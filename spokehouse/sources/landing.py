@@ -100,7 +100,11 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def header_check(lines: DataFrame) -> DataFrame:
-    """Per file: schema columns missing from the header, extra names, reordering."""
+    """Per file: schema columns missing from the header, extra names, reordering.
+
+    A file routed to no bronze table has no schema to compare with: its
+    lists and ``reordered`` are NULL and it never matches.
+    """
     files = landing_files(lines).select(*FILE_KEY, "target_table")
     h = headers(lines).drop("target_table")
     df = files.join(h, FILE_KEY, "left").withColumn("_schema", schema_columns(F.col("target_table")))
@@ -110,11 +114,12 @@ def header_check(lines: DataFrame) -> DataFrame:
     extra = F.filter(header, lambda n: ~F.array_contains(schema, n))
     in_header_order = F.filter(header, lambda n: F.array_contains(schema, n))
     in_schema_order = F.filter(schema, lambda c: F.array_contains(header, c))
+    known = F.col("target_table").isNotNull()
     return df.select(
         *FILE_KEY, "target_table",
-        missing.alias("missing"), extra.alias("extra"),
-        (in_header_order != in_schema_order).alias("reordered"),
-        ((F.size(missing) == 0) & (F.size(extra) == 0)).alias("matches"),
+        F.when(known, missing).alias("missing"), F.when(known, extra).alias("extra"),
+        F.when(known, in_header_order != in_schema_order).alias("reordered"),
+        (known & (F.size(missing) == 0) & (F.size(extra) == 0)).alias("matches"),
     )
 
 
@@ -164,14 +169,14 @@ def typed_value(value: Column, dtype: T.DataType) -> Column:
     return value
 
 
-def type_violations(lines: DataFrame) -> DataFrame:
+def type_violations(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Every field that cannot be stored in its bronze column, with its line.
 
     A line with more fields than its header is one violation with a NULL
     column name and the whole line as value. Fields under names that are not
     schema columns are not checked; NA tokens are NULL and always fit.
     """
-    d = data_lines(lines).where(F.col("target_table").isNotNull())
+    d = (parsed if parsed is not None else data_lines(lines)).where(F.col("target_table").isNotNull())
     too_long = d.where(F.size("fields") > F.size("header")).select(
         *FILE_KEY, "line_no", F.lit(None).cast("string").alias("column_name"), F.col("line").alias("value"))
     parts = [too_long]
@@ -192,14 +197,14 @@ def type_violations(lines: DataFrame) -> DataFrame:
     return out
 
 
-def typed_rows(lines: DataFrame, table: str) -> DataFrame:
+def typed_rows(lines: DataFrame, table: str, parsed: DataFrame | None = None) -> DataFrame:
     """Data lines of files routed to ``table`` as typed bronze rows, plus the file key.
 
     Columns are matched by header name, so their order in the file does not
     matter; a column missing from the header is NULL and NA tokens are NULL.
     """
     schema = BRONZE_SCHEMAS[table]
-    d = data_lines(lines).where(F.col("target_table") == table)
+    d = (parsed if parsed is not None else data_lines(lines)).where(F.col("target_table") == table)
     cols = []
     for f in schema.fields:
         raw = _field_of(f.name)
@@ -208,14 +213,14 @@ def typed_rows(lines: DataFrame, table: str) -> DataFrame:
     return d.select(*FILE_KEY, "line_no", *cols)
 
 
-def file_validity(lines: DataFrame) -> DataFrame:
+def file_validity(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per landing file: whether it parses cleanly into its bronze table.
 
     A file fails when it has no target table, an unknown header name, a line
     with more fields than the header, or a value its column cannot store.
     """
     checked = header_check(lines).select(*FILE_KEY, "target_table", "extra")
-    bad_files = type_violations(lines).select(*FILE_KEY).distinct().withColumn("_bad", F.lit(True))
+    bad_files = type_violations(lines, parsed).select(*FILE_KEY).distinct().withColumn("_bad", F.lit(True))
     out = checked.join(bad_files, FILE_KEY, "left")
     valid = F.col("target_table").isNotNull() & (F.size("extra") == 0) & F.col("_bad").isNull()
     return out.select(*FILE_KEY, valid.alias("valid"))

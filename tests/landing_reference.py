@@ -68,7 +68,7 @@ def header_check(rows):
         header = [h.lower() for h in split(lines[1])] if 1 in lines else []
         schema = [f.name for f in BRONZE_SCHEMAS[table].fields] if table else None
         if schema is None:
-            out[key] = (table, None, None, None, None)
+            out[key] = (table, None, None, None, False)
             continue
         missing = [c for c in schema if c not in header]
         extra = [h for h in header if h not in schema]

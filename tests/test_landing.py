@@ -160,6 +160,10 @@ def test_typed_rows_and_rerun_adds_nothing(spark, edge_source, tmp_path):
 
 def test_load_matches_python_reading_on_edge_files(spark, edge_source):
     lines = _rows(read_landing(spark, edge_source))
+    checks = {(r["folder"], r["file_name"], r["modified_at"]): (r["target_table"], r["missing"], r["extra"],
+                                                               r["reordered"], r["matches"])
+              for r in jobs.landing_header_check(spark, edge_source).collect()}
+    assert checks == ref.header_check(lines)
     got = {(r["folder"], r["file_name"], r["modified_at"]): (r["target_table"], r["status"], r["rows_loaded"])
            for r in jobs.bronze_load(spark, edge_source).collect()}
     assert got == ref.load_report(lines, {"prd_info_9.csv"})
