@@ -379,3 +379,14 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataF
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
     """Revenue forecast per country for the months after the last order."""
     return AN.monthly_revenue_forecast(_gold(spark, source_dir), horizon)
+
+
+def bronze_load_folder(spark: SparkSession, landing_dir: str, bronze_root: str,
+                       ledger: DataFrame | None = None) -> DataFrame:
+    """Load the CSV files under ``landing_dir`` into bronze tables under ``bronze_root``.
+
+    The same exactly-once load as :func:`bronze_load`, reading the landing
+    folders themselves; ``ledger`` names files loaded by an earlier system.
+    """
+    known = ledger if ledger is not None else spark.createDataFrame([], "file_name string")
+    return BronzeLoader(spark, bronze_root).load(L.read_landing_folder(spark, landing_dir), known)

@@ -224,3 +224,37 @@ def file_validity(lines: DataFrame, parsed: DataFrame | None = None) -> DataFram
     out = checked.join(bad_files, FILE_KEY, "left")
     valid = F.col("target_table").isNotNull() & (F.size("extra") == 0) & F.col("_bad").isNull()
     return out.select(*FILE_KEY, valid.alias("valid"))
+
+
+def lines_from_text(text: DataFrame) -> DataFrame:
+    """Landing lines from a text scan of CSV files that carries Spark's file metadata.
+
+    ``text`` has the text source's ``value`` column and ``_metadata``. Each
+    file split is read by its own task, in order, so a line's number is its
+    position within its split plus the lines of the file's earlier splits.
+    Positions come from ``monotonically_increasing_id`` (increasing within a
+    task), offsets from one row per split, so no file is gathered into a
+    single task however large it is.
+    """
+    t = text.select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1).alias("folder"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    splits = t.groupBy("_path", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = t.join(offsets, ["_path", "_block"])
+    line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return numbered.select("folder", "file_name", "modified_at", line_no.alias("line_no"), "line")
+
+
+def read_landing_folder(spark, path: str) -> DataFrame:
+    """CSV files under ``path`` (one folder per source system) as landing lines."""
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(path)
+    return lines_from_text(text.select("value", "_metadata"))

@@ -22,7 +22,7 @@ from spokehouse.plans.ingest import REPORT_COLUMNS, BronzeLoader
 from spokehouse.plans.layers import WarehouseBuild
 from spokehouse.sources import storage
 from spokehouse.sources.bronze import conform, read_landing, read_ledger, table_path
-from spokehouse.sources.landing import FILE_KEY
+from spokehouse.sources.landing import FILE_KEY, lines_from_text
 from spokehouse.sources.schemas import BRONZE_SCHEMAS, LANDING_SCHEMA
 from spokehouse.sources.warehouse import new_run_id
 
@@ -148,3 +148,25 @@ def landing_stream_ingest(spark: SparkSession, source_dir: str, max_files: int |
     _run(src.writeStream.foreachBatch(load), f"{area}/_checkpoint")
     files = read_landing(spark, source_dir).select(*FILE_KEY).distinct()
     return loader.load_log().join(files, FILE_KEY, "left_semi").select(*REPORT_COLUMNS)
+
+
+def landing_folder_stream(spark: SparkSession, landing_dir: str, bronze_root: str, checkpoint: str,
+                          ledger: DataFrame | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream CSV files landing under ``landing_dir`` into bronze, each file name once.
+
+    The file source hands whole files to each micro-batch; their lines are
+    numbered and loaded by the exactly-once loader. Returns the load report
+    of every file handled so far.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    text = reader.text(landing_dir).select("value", "_metadata")
+    loader = BronzeLoader(spark, bronze_root)
+    known = ledger if ledger is not None else spark.createDataFrame([], "file_name string")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        loader.load(lines_from_text(batch), known, loaded_before_status="repeat")
+
+    _run(text.writeStream.foreachBatch(load), checkpoint)
+    return loader.load_log().select(*REPORT_COLUMNS)
