@@ -1,5 +1,7 @@
 """Silver and gold models against their reference SQL at two scales."""
 
+import os
+
 import pytest
 
 from oracle import assert_same_rows
@@ -12,6 +14,8 @@ MODELS = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", MODELS)
-def test_model_matches_reference(spark, sf001, name):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, name)
+def test_model_matches_reference(spark, name, scale):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(getattr(jobs, name)(spark, source), source, name)
