@@ -79,11 +79,22 @@ def sales_summary(gold: Gold, first_year: int | None = None, last_year: int | No
     )
 
 
+def per_customer(fact: DataFrame, keys: list[str], **sums: str) -> DataFrame:
+    """Sum measures per customer_key (and ``keys``) before joining customer attributes.
+
+    Spark does not move aggregations below joins, so summing first is
+    written out: the aggregate combines map-side and the join that follows
+    moves one row per customer and group instead of every sales line.
+    """
+    return fact.groupBy("customer_key", *keys).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+
+
 def sales_by_country(gold: Gold) -> DataFrame:
     """The headline measures per customer country, ranked by revenue."""
-    agg = with_country(gold, gold["fact_sales"]).groupBy("country").agg(
-        F.sum("sales_amount").alias("revenue"),
-        F.count_distinct("customer_key").alias("customers"),
+    spend = per_customer(gold["fact_sales"], [], revenue="sales_amount")
+    agg = with_country(gold, spend).groupBy("country").agg(
+        F.sum("revenue").alias("revenue"),
+        F.count("customer_key").alias("customers"),
     )
     return agg.select(
         "country", "revenue", "customers",
@@ -93,9 +104,9 @@ def sales_by_country(gold: Gold) -> DataFrame:
 
 
 def sales_by_country_year(gold: Gold) -> DataFrame:
-    fact = with_country(gold, with_order_date(gold))
-    return fact.groupBy("country", "year").agg(
-        F.sum("sales_amount").alias("revenue"),
+    orders = per_customer(with_order_date(gold), ["year", "order_number"], revenue="sales_amount")
+    return with_country(gold, orders).groupBy("country", "year").agg(
+        F.sum("revenue").alias("revenue"),
         F.count_distinct("customer_key").alias("customers"),
         F.count_distinct("order_number").alias("orders"),
     )
@@ -113,10 +124,10 @@ def sales_by_age_band(gold: Gold, as_of=None) -> DataFrame:
     people = bands.groupBy("age_band").agg(F.count(F.lit(1)).alias("customers")) \
         .withColumnRenamed("age_band", "_band_p")
     total = bands.agg(F.count(F.lit(1)).alias("_total"))
+    spend = per_customer(gold["fact_sales"], [], revenue="sales_amount")
     revenue = (
-        gold["fact_sales"].join(bands.withColumnRenamed("customer_key", "_ck"),
-                                F.col("customer_key") == F.col("_ck"), "left")
-        .groupBy(F.col("age_band").alias("_band_r")).agg(F.sum("sales_amount").alias("revenue"))
+        spend.join(bands.withColumnRenamed("customer_key", "_ck"), F.col("customer_key") == F.col("_ck"), "left")
+        .groupBy(F.col("age_band").alias("_band_r")).agg(F.sum("revenue").alias("revenue"))
     )
     joined = people.join(revenue, F.col("_band_p").eqNullSafe(F.col("_band_r")), "full").select(
         F.coalesce(F.col("_band_p"), F.col("_band_r")).alias("age_band"),
@@ -352,10 +363,11 @@ def age_band_by_country(gold: Gold, as_of=None) -> DataFrame:
 
 def gender_mix_by_category(gold: Gold) -> DataFrame:
     fact = with_product(gold, gold["fact_sales"], ["category"])
+    spend = per_customer(fact, ["category"], revenue="sales_amount", units="quantity")
     genders = customer_attributes(gold, ["gender"]).withColumnRenamed("customer_key", "_ck")
-    fact = fact.join(genders, F.col("customer_key") == F.col("_ck"), "left")
-    agg = fact.groupBy("category", "gender").agg(
-        F.sum("sales_amount").alias("revenue"), F.sum("quantity").cast("long").alias("units"))
+    spend = spend.join(genders, F.col("customer_key") == F.col("_ck"), "left")
+    agg = spend.groupBy("category", "gender").agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").cast("long").alias("units"))
     return agg.select("category", "gender", "revenue", "units",
                       _div(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("category"))).alias("share"))
 
