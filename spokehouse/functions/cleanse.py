@@ -154,18 +154,25 @@ def prefer_source(primary: Column | str, fallback: Column | str, na: str = NOT_A
     return F.coalesce(F.nullif(col_of(primary), F.lit(na)), col_of(fallback), F.lit(na))
 
 
-# The characters with the Unicode White_Space property, as a regex class.
-WHITE_SPACE_CLASS = (
-    "[\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# Code points with the Unicode White_Space property.
+WHITE_SPACE_CODE_POINTS = (
+    0x0009, 0x000A, 0x000B, 0x000C, 0x000D, 0x0020, 0x0085, 0x00A0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
+WHITE_SPACE = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
+
+
+def strip_white_space(c: Column | str) -> Column:
+    """Remove leading and trailing Unicode white space (tabs, no-break spaces, ...)."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def is_padded(c: Column | str) -> Column:
     """True when a text begins or ends with a Unicode white-space character."""
-    return col_of(c).rlike(f"(?s)^{WHITE_SPACE_CLASS}.*|.*{WHITE_SPACE_CLASS}$")
+    return col_of(c) != strip_white_space(c)
 
 
 def is_blank(c: Column | str) -> Column:
     """True when a text is empty or only Unicode white space."""
-    return col_of(c).rlike(f"^{WHITE_SPACE_CLASS}*$")
+    return strip_white_space(c) == ""

@@ -297,13 +297,15 @@ def orphan_erp_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_bronze_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeated rows per bronze table."""
     b = _build(spark, source_dir).bronze
-    return A.duplicate_bronze_rows({t: b.table(t) for t in BRONZE_TABLES})
+    return A.duplicate_bronze_rows({t: b.table(t, spread_scan=True) for t in BRONZE_TABLES})
 
 
 def bronze_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per bronze column: rows, NULLs, distinct values and text shape."""
     b = _build(spark, source_dir).bronze
-    return A.bronze_profile({t: b.table(t) for t in BRONZE_TABLES})
+    return A.bronze_profile({t: b.table(t, spread_scan=True) for t in BRONZE_TABLES})
 
 
 # -- landing folder and bronze load ---------------------------------------

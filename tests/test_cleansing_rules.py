@@ -219,3 +219,12 @@ def test_derived_date_keys_equal_the_lookup(spark, sf001):
     looked_up = G.fact_sales(silver["crm_sales_details"], gold["dim_customers"], gold["dim_products"], gold["dim_dates"])
     assert looked_up.exceptAll(gold["fact_sales"]).count() == 0
     assert gold["fact_sales"].exceptAll(looked_up).count() == 0
+
+
+@pytest.mark.parametrize("raw,padded,blank", [
+    ("\tAnn", True, False), ("Ann ", True, False), ("　Ann", True, False), ("A n", False, False),
+    ("", False, True), (" \t ", True, True), ("Ann", False, False), ("​Ann", False, False),
+])
+def test_white_space_rules(spark, raw, padded, blank):
+    df = spark.createDataFrame([(raw,)], "c string")
+    assert tuple(df.select(C.is_padded("c"), C.is_blank("c")).collect()[0]) == (padded, blank)
