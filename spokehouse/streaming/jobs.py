@@ -27,13 +27,19 @@ from spokehouse.sources.schemas import BRONZE_SCHEMAS, LANDING_SCHEMA
 from spokehouse.sources.warehouse import new_run_id
 
 
+# Late files keep their old modification times; the file source skips files
+# older than this relative to the newest it has seen, so the limit is set far
+# beyond any landing delay.
+MAX_FILE_AGE = "36500d"
+
+
 def _source_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
     """A table's Parquet files as a stream; new files are picked up as they land.
 
     A table stored as one file is streamed from its folder, filtered to its
     name, since the file source watches folders.
     """
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if not storage.is_dir(spark, path):
@@ -158,7 +164,8 @@ def landing_folder_stream(spark: SparkSession, landing_dir: str, bronze_root: st
     numbered and loaded by the exactly-once loader. Returns the load report
     of every file handled so far.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    reader = (spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     text = reader.text(landing_dir).select("value", "_metadata")

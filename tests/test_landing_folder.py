@@ -61,3 +61,8 @@ def test_folder_load_and_stream_load_once(spark, tmp_path):
     second = stream()
     assert second == first | {("cust_info_1.csv", "loaded", 1), ("LOC_A101_1.csv", "repeat", 0)}
     assert stream() == second
+    # A late file: it lands now but carries a modification time a year back.
+    late = _write(root / "source_erp", "CUST_AZ12_1.csv", ["cid,bdate,gen", "CR1,1970-01-01,M"])
+    year_ago = os.path.getmtime(late) - 365 * 86400
+    os.utime(late, (year_ago, year_ago))
+    assert stream() == second | {("CUST_AZ12_1.csv", "loaded", 1)}
