@@ -28,17 +28,6 @@ from spokehouse.sources.bronze import Bronze, table_path
 from spokehouse.sources.schemas import BRONZE_TABLES
 from spokehouse.sources.warehouse import Warehouse, new_run_id
 
-# Silver table -> (bronze input, model).
-SILVER_MODELS = {
-    "crm_cust_info": "crm_cust_info",
-    "crm_product_info": "crm_prd_info",
-    "crm_sales_details": "crm_sales_details",
-    "erp_customer_info": "erp_cust_az12",
-    "erp_customer_locations": "erp_loc_a101",
-    "erp_px_cat": "erp_px_cat_g1v2",
-}
-
-
 class WarehouseBuild:
     def __init__(self, spark: SparkSession, source_dir: str, as_of=None):
         self.spark = spark

@@ -2,7 +2,7 @@
 
 import math
 import os
-from datetime import date, datetime
+from datetime import datetime
 
 import duckdb
 
