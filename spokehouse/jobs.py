@@ -94,8 +94,8 @@ def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the star schema and return the published fact."""
-    return _build(spark, source_dir).build_gold()["fact_sales"]
+    """Rebuild and publish the fact, with the dimensions of the same source snapshot."""
+    return _build(spark, source_dir).build_fact()
 
 
 def build_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -109,6 +109,21 @@ class WarehouseBuild:
         self.publish("gold", paths, run_id)
         return frames
 
+    def build_fact(self) -> DataFrame:
+        """Rebuild and publish the fact against the dimensions of the current snapshot.
+
+        Dimensions already published for this snapshot are reused; otherwise
+        the whole star schema is rebuilt and published together.
+        """
+        dims = self.wh.published_for("gold", ["dim_customers", "dim_products", "dim_dates"], self.snapshot())
+        if dims is None:
+            return self.build_gold()["fact_sales"]
+        run_id = new_run_id()
+        fact = G.fact_sales(self.silver()["crm_sales_details"], dims["dim_customers"], dims["dim_products"])
+        path, out = self.wh.stage_and_read("gold", "fact_sales", fact, run_id)
+        self.publish("gold", {"fact_sales": path}, run_id)
+        return out
+
     def gold(self) -> dict[str, DataFrame]:
         """Published gold of the current snapshot, built when missing."""
         cached = self.wh.published_for("gold", list(G.GOLD_TABLES), self.snapshot())
