@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import bpe, mixing, near_duplicates, quality
-from spokehouse.llm.common import saved
+from spokehouse.llm import bpe, extraction, mixing, near_duplicates, pii, quality, repeats, top_k, warc
+from spokehouse.llm.common import saved, shared_folder
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,42 @@ def token_round_trip(spark: SparkSession, source_dir: str, ranks_path: str | Non
     encoded = bpe.encode(table(spark, source_dir, "documents").select("doc_id", "text"), ranks_path=ranks_path)
     encoded = encoded.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)})
     return bpe.decode(encoded, ranks_path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of what the patterns find, and all spans."""
+    found = pii.spans(table(spark, source_dir, "documents").select("doc_id", "text")).select("doc_id", "pii.*")
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = extraction.extract(table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten rows with the highest scores for every hundredth vector."""
+    return top_k.search(table(spark, source_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the web archive holds of each page, as read back from the archive files."""
+    pages = table(spark, source_dir, "pages")
+    found = warc.archived(pages, shared_folder(pages))
+    field = lambda name: F.regexp_extract(F.col("metadata.payload").cast("string"), rf"(?m)^{name}: (-?[0-9]+)", 1)
+    number = lambda name: F.nullif(field(name), F.lit("")).cast("long")
+    return found.select(
+        number("page-id").alias("page_id"),
+        "response.payload_bytes",
+        F.substring_index("response.digest", ":", -1).alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        number("refers-to-page").alias("refers_to"),
+    )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the passages that occur more than once."""
+    left = repeats.remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
+    return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
