@@ -110,11 +110,13 @@ def _shares(counts: str) -> Column:
 
 def references(documents: DataFrame, text: str = "text") -> DataFrame:
     """``language`` and its reference histograms, one row a language: each bin's median share over all documents."""
-    rows = features(documents, text).where((F.col("n_words") >= MIN_WORDS) & F.col("language").isNotNull())
-    rows = rows.select("language", _shares("characters").alias("c"), _shares("common_words").alias("w"))
+    # Short texts count as null instead of being filtered out: a filter would compute all columns a second time.
+    long = lambda shares: F.when(F.col("n_words") >= MIN_WORDS, shares)
+    rows = features(documents, text).select("language", long(_shares("characters")).alias("c"), long(_shares("common_words")).alias("w"))
     n_words = len(next(iter(COMMON_WORDS.values()))) + 1
     median = lambda name, n: F.array(*[F.percentile_approx(F.col(name)[i], 0.5) for i in range(n)])
-    return rows.groupBy("language").agg(median("c", 4).alias("reference_characters"), median("w", n_words).alias("reference_words"))
+    found = rows.groupBy("language").agg(median("c", 4).alias("reference_characters"), median("w", n_words).alias("reference_words"))
+    return found.where("language IS NOT NULL AND reference_characters[0] IS NOT NULL")
 
 
 def distance(counts: str, reference: str) -> Column:
@@ -152,4 +154,5 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_sound(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their own columns."""
-    return judge(documents, text).where("kept").select("doc.*")
+    # Exploding no row or one keeps the optimizer from copying the long verdict into a filter.
+    return judge(documents, text).select(F.explode(F.when(F.col("kept"), F.array("doc"))).alias("doc")).select("doc.*")
