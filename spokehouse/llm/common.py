@@ -19,6 +19,14 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """``df`` with each column computed once a row, however often later expressions use it.
+
+    The optimizer otherwise copies an expression into each of its uses.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def shared_folder(df: DataFrame) -> str:
     """The session's checkpoint folder, which all executors share."""
     spark = df.sparkSession

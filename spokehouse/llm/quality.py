@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.common import words
+from spokehouse.llm.common import computed, words
 
 #: The most common words of each language that documents are compared with.
 COMMON_WORDS = {
@@ -58,12 +58,12 @@ def features(documents: DataFrame, text: str = "text") -> DataFrame:
     every = sorted({form for listed in COMMON_WORDS.values() for w in listed for form in (w, w.capitalize())})
     return rows.select(
         "doc", "text", "words",
-        _count(F.col("words")).alias("n_words"),
+        F.size("words").cast("long").alias("n_words"),
         F.length("solid").cast("long").alias("word_chars"),
         (lengths[3] - lengths[4]).cast("long").alias("n_symbols"),
         by_class.alias("characters"),
         F.transform(F.filter("words", lambda w: w.isin(every)), F.lower).alias("common"),
-    ).transform(_word_histogram)
+    ).transform(computed).transform(_word_histogram)
 
 
 def _word_histogram(rows: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def references(documents: DataFrame, text: str = "text") -> DataFrame:
     """``language`` and its reference histograms, one row a language: each bin's median share over all documents."""
     # Short texts count as null instead of being filtered out: a filter would compute all columns a second time.
     long = lambda shares: F.when(F.col("n_words") >= MIN_WORDS, shares)
-    rows = features(documents, text).select("language", long(_shares("characters")).alias("c"), long(_shares("common_words")).alias("w"))
+    rows = features(documents.select(text), text).select("language", long(_shares("characters")).alias("c"), long(_shares("common_words")).alias("w")).transform(computed)
     n_words = len(next(iter(COMMON_WORDS.values()))) + 1
     median = lambda name, n: F.array(*[F.percentile_approx(F.col(name)[i], 0.5) for i in range(n)])
     found = rows.groupBy("language").agg(median("c", 4).alias("reference_characters"), median("w", n_words).alias("reference_words"))
@@ -135,13 +135,14 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     # At most one row for each entry of COMMON_WORDS.
     known = F.broadcast(references(documents, text).withColumnRenamed("language", "compared_with"))
-    rows = repetition(features(documents, text)).withColumn("compared_with", F.coalesce("language", F.lit("en")))
-    rows = rows.join(known, "compared_with", "left")
+    rows = computed(repetition(computed(features(documents, text))).drop("text", "words"))
+    rows = computed(rows.withColumn("compared_with", F.coalesce("language", F.lit("en"))).join(known, "compared_with", "left"))
     rows = rows.withColumns({
         "character_distance": distance("characters", "reference_characters"),
         "word_distance": distance("common_words", "reference_words"),
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
     })
+    rows = computed(rows)
     far = (F.col("n_words") >= MIN_WORDS) & (
         (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
     )
