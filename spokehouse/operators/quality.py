@@ -87,7 +87,3 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-class CheckFailed(RuntimeError):
-    """Raised when a gate finds failing checks."""

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.cleanse import is_blank, is_padded
-from spokehouse.operators.joins import bounded_broadcast
 from spokehouse.operators.quality import union_all
 from spokehouse.plans import silver as S
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
@@ -22,7 +21,7 @@ def check_foreign_keys(gold: dict) -> DataFrame:
     rows = fact.agg(F.count(F.lit(1)).alias("rows"))
     cust_keys = gold["dim_customers"].select(F.col("customer_key").alias("_k")).distinct()
     prod_keys = gold["dim_products"].select(F.col("product_key").alias("_k")).distinct()
-    date_keys = bounded_broadcast(gold["dim_dates"].select(F.col("date_key").alias("_k")))
+    date_keys = gold["dim_dates"].select(F.col("date_key").alias("_k"))
     checks = [("customer_key", cust_keys), ("product_key", prod_keys), ("key_order_date", date_keys),
               ("key_ship_date", date_keys), ("key_due_date", date_keys)]
     parts = []
@@ -36,7 +35,7 @@ def check_foreign_keys(gold: dict) -> DataFrame:
 def unmatched_category_ids(silver: dict) -> DataFrame:
     """Category codes of current products missing from the ERP catalogue."""
     current = silver["crm_product_info"].where(F.col("end_date").isNull())
-    ids = bounded_broadcast(silver["erp_px_cat"].select(F.col("id").alias("_id")))
+    ids = silver["erp_px_cat"].select(F.col("id").alias("_id"))
     missing = current.join(ids, F.col("category_id") == F.col("_id"), "left_anti")
     return missing.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("products"), F.count_distinct("prd_key_id").alias("product_numbers"))
@@ -75,7 +74,7 @@ def sales_with_historical_cost(sales: DataFrame, products: DataFrame) -> DataFra
     one row per product number, so it cannot multiply sales lines, and a
     product with many lines needs no regrouping of those lines.
     """
-    versions = bounded_broadcast(product_versions_by_number(products).withColumnRenamed("prd_key_id", "_num"))
+    versions = product_versions_by_number(products).withColumnRenamed("prd_key_id", "_num")
     joined = sales.join(versions, F.col("product_key") == F.col("_num"), "left")
     valid = F.filter(
         F.col("_versions"),
@@ -146,7 +145,7 @@ def fact_fanout_check(silver: dict, gold: dict) -> DataFrame:
     fact_rows = gold["fact_sales"].agg(F.count(F.lit(1)).alias("fact_rows"))
     cm = sales.join(multi_c, F.col("customer_id") == F.col("_c"), "left_semi").agg(
         F.count(F.lit(1)).alias("customer_multiplied"))
-    pm = sales.join(bounded_broadcast(multi_p), F.col("product_key") == F.col("_p"), "left_semi").agg(
+    pm = sales.join(multi_p, F.col("product_key") == F.col("_p"), "left_semi").agg(
         F.count(F.lit(1)).alias("product_multiplied"))
     one = silver_rows.join(fact_rows, how="inner").join(cm, how="inner").join(pm, how="inner")
     return one.select("silver_rows", "fact_rows", "customer_multiplied", "product_multiplied",

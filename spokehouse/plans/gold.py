@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.calendar import calendar_attributes, date_key
 from spokehouse.functions.cleanse import prefer_source
-from spokehouse.operators.joins import bounded_broadcast
 from spokehouse.operators.windows import dense_keys
 
 GOLD_TABLES = ("dim_customers", "dim_products", "dim_dates", "fact_sales")
@@ -50,7 +49,7 @@ def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
     return (
         products.where(F.col("end_date").isNull())
-        .join(bounded_broadcast(cat), F.col("category_id") == F.col("k_id"), "left")
+        .join(cat, F.col("category_id") == F.col("k_id"), "left")
         .select(
             "product_id", F.col("prd_key_id").alias("product_number"), "product_name", "category_id",
             "category", "subcategory", "product_line", F.col("product_cost").alias("cost"),
@@ -99,7 +98,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, date
     saves three joins over the largest table.
     """
     cust = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_key"))
-    prod = bounded_broadcast(products.select(F.col("product_number").alias("_pnum"), F.col("product_key")))
+    prod = products.select(F.col("product_number").alias("_pnum"), F.col("product_key"))
     s = sales.withColumnRenamed("product_key", "_sales_product")
     joined = s.join(cust, F.col("customer_id") == F.col("_cid"), "left").join(
         prod, F.col("_sales_product") == F.col("_pnum"), "left"
@@ -107,7 +106,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, date
     if dates is None:
         keys = [date_key(c).alias(f"key_{c}") for c in ("order_date", "ship_date", "due_date")]
     else:
-        d = bounded_broadcast(dates.select("date_value", "date_key"))
+        d = dates.select("date_value", "date_key")
         for c in ("order_date", "ship_date", "due_date"):
             joined = joined.join(
                 d.select(F.col("date_value").alias(f"_dv_{c}"), F.col("date_key").alias(f"key_{c}")),

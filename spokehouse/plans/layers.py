@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.quality import CheckFailed, key_repeats, run_checks, union_all
+from spokehouse.operators.quality import key_repeats, run_checks, union_all
 from spokehouse.plans import gold as G
 from spokehouse.plans import silver as S
 from spokehouse.plans.checks import GOLD_CHECKS, SILVER_CHECKS, SILVER_KEYS
@@ -55,7 +55,7 @@ class WarehouseBuild:
         if name == "crm_product_info":
             return S.silver_products(b.crm_prd_info)
         if name == "crm_sales_details":
-            return S.silver_sales(b.table("crm_sales_details", spread_scan=True), strict)
+            return S.silver_sales(b.table("crm_sales_details"), strict)
         if name == "erp_customer_info":
             return S.silver_erp_customers(b.erp_cust_az12, self.as_of)
         if name == "erp_customer_locations":
@@ -144,25 +144,35 @@ class WarehouseBuild:
 
     # -- whole refresh -------------------------------------------------
     def refresh(self, gate: bool = True) -> DataFrame:
-        """Bronze -> silver -> silver checks -> gold -> gold checks.
+        """Bronze -> silver -> silver checks -> gold -> gold checks; returns all check rows.
 
-        Silver is published before gold is built. With ``gate``, failing
-        silver checks stop the build and the report holds the silver rows
-        only. The four gold tables are published together, and only when the
-        fact has exactly as many rows as silver sales.
+        Nothing is published before all tables and reports are written, so an
+        error leaves the published tables as they were. Gold is published
+        only if the fact has exactly as many rows as silver sales and, with
+        ``gate``, no silver check fails; otherwise the published gold stays.
+        The outcome and its reason are recorded either way.
         """
         run_id, paths, silver = self.stage_silver()
-        self.publish("silver", paths, run_id)
         silver_rows = self.wh.stage_and_read("reports", "silver_checks", self.silver_report(silver), run_id)[1]
-        failing = silver_rows.where(F.col("failures") > 0).limit(1).count() > 0
-        if gate and failing:
-            return silver_rows
-        g_run, g_paths, gold = self.stage_gold(silver)
+        _, gold_paths, gold = self.stage_gold(silver, run_id)
+        gold_rows = self.wh.stage_and_read("reports", "gold_checks", self.gold_report(gold), run_id)[1]
+        reasons = []
         fact_rows, sales_rows = gold["fact_sales"].count(), silver["crm_sales_details"].count()
         if fact_rows != sales_rows:
-            raise CheckFailed(
-                f"fact_sales has {fact_rows} rows but silver sales has {sales_rows}; gold not published"
-            )
-        gold_rows = self.wh.stage_and_read("reports", "gold_checks", self.gold_report(gold), g_run)[1]
-        self.publish("gold", g_paths, g_run)
+            reasons.append(f"fact_sales has {fact_rows} rows but silver sales has {sales_rows}")
+        failing = silver_rows.where(F.col("failures") > 0).count()
+        if gate and failing:
+            reasons.append(f"{failing} silver checks fail")
+        self.publish("silver", paths, run_id)
+        if not reasons:
+            self.publish("gold", gold_paths, run_id)
+        storage.write_json_atomic(self.spark, f"{self._outcomes()}/{run_id}.json", {"gold_published": not reasons, "reasons": reasons})
         return silver_rows.unionByName(gold_rows)
+
+    def _outcomes(self) -> str:
+        return self.wh.path("reports", "refreshes")
+
+    def last_refresh(self) -> dict | None:
+        """Whether the newest refresh published gold, and the reasons if it didn't."""
+        names = sorted(n for n in storage.list_names(self.spark, self._outcomes()) if n.endswith(".json"))
+        return storage.read_json(self.spark, f"{self._outcomes()}/{names[-1]}") if names else None

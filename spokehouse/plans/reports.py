@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.calendar import age_band, as_of_date
-from spokehouse.operators.joins import bounded_broadcast, smallest_per_key
+from spokehouse.operators.joins import smallest_per_key
 from spokehouse.operators.windows import dense_keys
 
 Gold = dict
@@ -41,8 +41,8 @@ def customer_attributes(gold: Gold, cols: list[str]) -> DataFrame:
 def with_order_date(gold: Gold, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows with order_date, year and month looked up from the date dimension."""
     fact = gold["fact_sales"] if fact is None else fact
-    dates = bounded_broadcast(gold["dim_dates"].select(
-        F.col("date_key").alias("_od_key"), F.col("date_value").alias("order_date"), "year", "month"))
+    dates = gold["dim_dates"].select(
+        F.col("date_key").alias("_od_key"), F.col("date_value").alias("order_date"), "year", "month")
     return fact.join(dates, F.col("key_order_date") == F.col("_od_key"), "left").drop("_od_key")
 
 
@@ -54,7 +54,7 @@ def with_country(gold: Gold, fact: DataFrame) -> DataFrame:
 
 def with_product(gold: Gold, fact: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
     """Fact rows with product attributes by surrogate key (unique in the dimension)."""
-    prod = bounded_broadcast(gold["dim_products"].select(F.col("product_key").alias("_pk"), *cols))
+    prod = gold["dim_products"].select(F.col("product_key").alias("_pk"), *cols)
     return fact.join(prod, F.col("product_key") == F.col("_pk"), how).drop("_pk")
 
 

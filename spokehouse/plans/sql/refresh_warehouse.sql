@@ -1,4 +1,2 @@
--- The check report of a full refresh: silver rows, and gold rows only when every silver check passes.
-SELECT * FROM quality_report_silver
-UNION ALL
-SELECT * FROM quality_report_gold WHERE NOT EXISTS (SELECT 1 FROM quality_report_silver WHERE failures > 0)
+-- The rows of both check reports.
+SELECT * FROM quality_report_silver UNION ALL SELECT * FROM quality_report_gold

@@ -34,35 +34,15 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer partitions.
-
-    A large table arrives in many file splits and is returned unchanged. A
-    table stored in a few unsplittable files would otherwise be cleaned,
-    joined and written by a few tasks while the other cores idle, and the
-    tables written from it would inherit the same few files. Hashing whole
-    rows lets every core take a share; unlike a round-robin repartition it
-    needs no local sort to stay deterministic when a task is retried.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
-    return df
-
-
-def read_bronze(spark: SparkSession, source_dir: str, name: str, spread_scan: bool = False) -> DataFrame:
-    """One of the six typed bronze tables.
-
-    ``spread_scan`` suits plans whose next steps are narrow (projections);
-    a plan that shuffles by key anyway gains nothing from it.
-    """
+def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One of the six typed bronze tables."""
     df = spark.read.parquet(table_path(source_dir, name))
-    return conform(spread(df) if spread_scan else df, BRONZE_SCHEMAS[name])
+    return conform(df, BRONZE_SCHEMAS[name])
 
 
 def read_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing CSV files as lines: (folder, file_name, modified_at, line_no, line)."""
-    return conform(spread(spark.read.parquet(table_path(source_dir, "landing_lines"))), LANDING_SCHEMA)
+    return conform(spark.read.parquet(table_path(source_dir, "landing_lines")), LANDING_SCHEMA)
 
 
 def read_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,5 +62,5 @@ class Bronze:
             return read_bronze(self.spark, self.source_dir, name)
         raise AttributeError(name)
 
-    def table(self, name: str, spread_scan: bool = False) -> DataFrame:
-        return read_bronze(self.spark, self.source_dir, name, spread_scan)
+    def table(self, name: str) -> DataFrame:
+        return read_bronze(self.spark, self.source_dir, name)

@@ -57,8 +57,8 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _area(b: WarehouseBuild, name: str) -> str:
-    """A folder for one stream and its checkpoint, per source snapshot."""
-    return b.wh.path("streams", name, b.snapshot().replace("@", "_"))
+    """A stream's own folder, which stays the same as files arrive, so that a restart goes on where the stream stopped."""
+    return b.wh.path("streams", name)
 
 
 def stream_silver_sales(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:

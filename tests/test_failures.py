@@ -3,29 +3,29 @@
 import pytest
 
 from spokehouse import jobs
-from spokehouse.operators.quality import CheckFailed
 from spokehouse.plans.layers import WarehouseBuild
 
 
-def test_refresh_without_gate_fails_on_fanout_and_keeps_gold(spark, sf001):
+def test_refresh_with_fanout_keeps_gold_and_records_why(spark, sf001):
     b = WarehouseBuild(spark, sf001)
     b.build_gold()
     before = b.wh.current("gold")
     # These tables repeat ERP keys, so the customer join multiplies sales lines.
-    with pytest.raises(CheckFailed, match="fact_sales has"):
-        b.refresh(gate=False)
+    report = b.refresh(gate=False)
+    assert {r["model"] for r in report.collect()} >= {"crm_cust_info", "fact_sales"}
     assert b.wh.current("gold") == before
+    assert not b.last_refresh()["gold_published"]
+    assert "fact_sales has" in b.last_refresh()["reasons"][0]
 
 
-def test_refresh_with_gate_stops_before_gold(spark, sf001):
+def test_refresh_that_stops_on_an_error_leaves_all_tables(spark, sf001, monkeypatch):
     b = WarehouseBuild(spark, sf001)
     b.build_gold()
-    before = b.wh.current("gold")
-    report = b.refresh(gate=True)
-    assert {r["model"] for r in report.collect()} <= {
-        "crm_cust_info", "crm_product_info", "crm_sales_details", "erp_customer_info",
-        "erp_customer_locations", "erp_px_cat"}
-    assert b.wh.current("gold") == before
+    before = b.wh.current("silver"), b.wh.current("gold")
+    monkeypatch.setattr(b, "gold_report", lambda gold: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        b.refresh()
+    assert (b.wh.current("silver"), b.wh.current("gold")) == before
 
 
 def test_unique_key_gate_publishes_only_clean_tables(spark, sf001):
