@@ -105,7 +105,7 @@ def repetition(rows: DataFrame) -> DataFrame:
 
 def _shares(counts: str) -> Column:
     total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(counts, lambda x: x / total)
+    return F.transform(counts, lambda x: F.try_divide(x, total))
 
 
 def references(documents: DataFrame, text: str = "text") -> DataFrame:
