@@ -3,7 +3,7 @@
 The parser's events are cut into lines, one for each block of the page. A line's
 ratio of characters to tags, smoothed over its neighbours, is high in running
 text and low in menus and lists of links. Two clusters of these ratios give the
-threshold; the part of the page with most text above it is the article, of
+threshold. The innermost box around nearly all text above it is the article, of
 which all blocks are kept, however short.
 """
 
@@ -29,18 +29,25 @@ ASIDE_NAMES = frozenset(
     "navigation newsletter notice notices popup promo related search share sharing sidebar social sponsor sponsored subscribe".split()
 )
 REGIONS = frozenset("article main".split())
+#: The share of a page's dense text that the article's box holds.
+SHARE = 0.9
 KERNEL = np.exp(-(np.arange(-2, 3) ** 2) / 2)
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, part) of each block; a part is the article or else the innermost box around the block."""
+    """Collects (text, tags, part) of each block; a part is the article or else the innermost box around the block.
+
+    ``around`` has the part around each part, and ``regions`` those that are marked as the page's main content.
+    """
 
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, int, bool, bool]] = []  # tag, part, whether that is an article, aside
         self.words: list[str] = []
-        self.tags = self.parts = 0
+        self.tags = 0
+        self.around = [0]
+        self.regions: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
@@ -64,8 +71,10 @@ class _Lines(HTMLParser):
         # An article's own header holds its title.
         aside = aside or tag in ASIDE or (tag == "header" or "header" in names) and not fixed or not ASIDE_NAMES.isdisjoint(names) and tag not in ("html", "body")
         if tag in REGIONS or not fixed and tag in ("div", "section", "td", "body"):
-            self.parts += 1
-            part, fixed = self.parts, fixed or tag in REGIONS
+            self.around.append(part)
+            part, fixed = len(self.around) - 1, fixed or tag in REGIONS
+            if fixed:
+                self.regions.add(part)
         self.open.append((tag, part, fixed, aside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,12 +121,19 @@ def main_text(html: str | None) -> str:
     ratios = np.array([len(text) / (tags + 1) for text, tags, _ in lines])
     smooth = np.convolve(np.pad(ratios, 2, mode="edge"), KERNEL / KERNEL.sum(), mode="valid")
     dense = smooth >= _threshold(smooth)
-    size: dict[int, int] = {}
+    marked = any(chosen and part in parser.regions for (_, _, part), chosen in zip(lines, dense))
+    size = [0] * len(parser.around)
     for (text, _, part), chosen in zip(lines, dense):
-        if chosen:
-            size[part] = size.get(part, 0) + len(text)
-    best = max(size, key=size.get, default=None)
-    return "\n\n".join(text for text, _, part in lines if part == best)
+        if chosen and (not marked or part in parser.regions):
+            size[part] += len(text)
+    # A part is numbered after those around it, so the last one with enough text is the innermost.
+    for part in range(len(size) - 1, 0, -1):
+        size[parser.around[part]] += size[part]
+    best = max(part for part, n in enumerate(size) if n >= SHARE * size[0])
+    inside = [part == best for part in range(len(size))]
+    for part in range(best + 1, len(size)):
+        inside[part] = inside[parser.around[part]]
+    return "\n\n".join(text for text, _, part in lines if inside[part] and (not marked or part in parser.regions))
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -24,7 +24,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from spokehouse.llm.common import SPACES, saved, written
 from spokehouse.operators.components import connected_components
@@ -170,16 +169,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row())
     sets = written(_sets(documents))
-    classes = sets.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
+    classes = sets.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.min("row").alias("row"), F.first("prefix").alias("prefix"))
     classes = classes.withColumn("grp", F.xxhash64("n", "prefix"))
     groups = classes.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    members = saved(classes.select("grp", "class", "doc_id"))
-    around = F.count("*").over(Window.partitionBy("token"))
-    shared = groups.select("grp", "n", F.explode("prefix").alias("token")).withColumn("around", around)
-    shared = written(shared.where("around > 1").drop("around"))
+    members = saved(classes.select("grp", "class", "row"))
+    tokens = written(groups.select("grp", "n", F.explode("prefix").alias("token")))
+    # Counts combine before the shuffle, and the join splits a shingle that very many groups share.
+    shared = written(tokens.join(tokens.groupBy("token").count().where("count > 1").select("token"), "token", "left_semi"))
     several = members.groupBy("grp").count().where("count > 1").select("grp")
-    wanted = members.join(shared.select("grp").union(several).distinct(), "grp").select("doc_id", "class")
-    texts = documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["doc_id"])).select("class", "text")
+    wanted = members.join(shared.select("grp").union(several).distinct(), "grp").select("row", "class")
+    texts = documents.join(wanted, "row").select("class", "text")
     texts = written(texts.dropDuplicates(["class"]))
 
     lead = members.groupBy("grp").agg(F.min("class").alias("lead"))

@@ -63,6 +63,15 @@ def test_near_duplicates_match_all_pairs(documents):
     assert sorted(r["doc_id"] for r in near_duplicates.keep_one(docs).collect()) == sorted(set(parent))
 
 
+def test_near_duplicates_with_a_repeated_id(documents):
+    # Two texts share id 1; only one of them is nearly the text of another document.
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base), " ".join(base[1:]), "quite another text of more than five words", "quite another text of more than five words, too"]
+    docs = documents(texts).withColumn("doc_id", F.expr("CASE doc_id WHEN 0 THEN 5 WHEN 3 THEN 3 ELSE 1 END"))
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (3, 3), (5, 1)]
+
+
 def test_repeats_are_removed_whatever_the_batches(documents):
     texts = _texts()
     data = [(t or "").encode() for t in texts]

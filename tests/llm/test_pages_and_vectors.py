@@ -16,6 +16,13 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [extraction.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_spans_the_boxes_of_an_article():
+    part = "<p>A long paragraph with some running text in it, and a second sentence.</p>" * 3
+    page = f"<body><div id=top><a href=x>One</a> <a href=y>Two</a></div><div id=content><div><h2>I</h2>{part}</div><div><h2>II</h2>{part}</div><div>{part}</div></div></body>"
+    text = extraction.main_text(page)
+    assert text.count("A long paragraph") == 9 and text.startswith("I\n\n") and "Two" not in text
+
+
 def test_archived_pages_come_back(spark, scratch_dir):
     html = ["<p>é\r\n\r\nWARC/1.1\r\n", "same", None, "same", "", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
