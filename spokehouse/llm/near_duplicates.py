@@ -183,18 +183,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     lead = members.groupBy("grp").agg(F.min("class").alias("lead"))
     inside = members.join(several, "grp").join(lead, "grp").where("class <> lead")
-    links = saved(_verified(inside.select(F.col("class").alias("a"), F.col("lead").alias("b")), texts))
-    found, turn, last = -1, 0, False
-    while not last:
-        placed = members.join(connected_components(links, saved).withColumnRenamed("node", "class"), "class", "left")
-        placed = saved(placed.select("grp", "class", F.coalesce("component", "class").alias("component")))
+    links = _verified(inside.select("class", "lead").toDF("a", "b"), texts).toDF("class", "component")
+    placed = saved(members.join(links, "class", "left").select("grp", "class", F.coalesce("component", "class").alias("component")))
+    linked, turn, last = 0, 0, False
+    while True:
+        links = saved(_verified((_open_pairs if last else _central_pairs)(shared, placed, turn), texts))
         count = links.count()
+        if count:
+            placed = _merged(placed, links)
+        if last:
+            break
         # Once central classes link few more, the remaining pairs are compared one by one.
-        last, found, turn = count - found <= count // 100, count, turn + 1
-        pairs = (_open_pairs if last else _central_pairs)(shared, placed, turn)
-        links = saved(links.union(_verified(pairs, texts)))
-    ends = connected_components(links, saved).withColumnRenamed("node", "class")
-    named = members.join(ends, "class", "left").select("class", F.coalesce("component", "class").alias("component"))
+        linked, turn = linked + count, turn + 1
+        last = count <= linked // 100
+    named = placed.select("class", "component")
     out = sets.select("doc_id", "row", "n", "class").join(named, "class", "left")
     # The first document of a component names it and stays.
     first = out.where("n > 0").groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
@@ -209,6 +211,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` with the components joined between which ``links`` lie."""
+    end = lambda name: placed.select(F.col("class").alias(name), F.col("component").alias(f"component_{name}"))
+    between = links.join(end("a"), "a").join(end("b"), "b").select("component_a", "component_b")
+    joined = connected_components(between, saved).toDF("component", "whole")
+    return saved(placed.join(joined, "component", "left").select("grp", "class", F.coalesce("whole", "component").alias("component")))
+
+
 def _unsettled(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """The prefix shingles around which more than one component meets, with each group's least and greatest component."""
     ends = placed.groupBy("grp").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
