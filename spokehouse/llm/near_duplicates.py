@@ -17,6 +17,7 @@ different components after that are compared one by one.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from spokehouse.llm.common import SPACES, saved, written
 from spokehouse.operators.components import connected_components
@@ -138,19 +140,27 @@ def _sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "row", "text").mapInPandas(run, "doc_id long, row long, n long, class binary, prefix array<long>")
 
 
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Texts compressed, as they are shuffled several times."""
+    return texts.map(lambda t: zlib.compress((t or "").encode(), 1))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of classes ``a`` and ``b`` that are similar enough."""
-    side = lambda name: texts.select(F.col("class").alias(name), F.col("text").alias(f"text_{name}"))
-    rows = pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = written(pairs)  # as a file of known size, few pairs go to the texts instead of the other way round
+    first = pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
+    second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
+    unpacked = lambda packed: (zlib.decompress(t).decode() for t in packed)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = SIMILARITY
         for batch in batches:
-            both = zip(shingles(batch["text_a"]), shingles(batch["text_b"]))
+            both = zip(shingles(unpacked(batch["text_a"])), shingles(unpacked(batch["text_b"])))
             common = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in both]
             yield batch.loc[[b * n >= a * (total - n) for n, total in common], ["a", "b"]]
 
-    return rows.mapInPandas(run, "a binary, b binary")
+    return first.join(second, "b").mapInPandas(run, "a binary, b binary")
 
 
 def _row() -> Column:
@@ -169,16 +179,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row())
     sets = written(_sets(documents))
-    classes = sets.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.min("row").alias("row"), F.first("prefix").alias("prefix"))
-    classes = classes.withColumn("grp", F.xxhash64("n", "prefix"))
-    groups = classes.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    members = saved(classes.select("grp", "class", "row"))
+    grouped = sets.where("n > 0").withColumn("grp", F.xxhash64("n", "prefix"))
+    members = saved(grouped.groupBy("class").agg(F.first("grp").alias("grp"), F.min("row").alias("row")))
+    groups = grouped.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     tokens = written(groups.select("grp", "n", F.explode("prefix").alias("token")))
     # Counts combine before the shuffle, and the join splits a shingle that very many groups share.
     shared = written(tokens.join(tokens.groupBy("token").count().where("count > 1").select("token"), "token", "left_semi"))
     several = members.groupBy("grp").count().where("count > 1").select("grp")
     wanted = members.join(shared.select("grp").union(several).distinct(), "grp").select("row", "class")
-    texts = documents.join(wanted, "row").select("class", "text")
+    texts = documents.join(written(wanted), "row").select("class", _packed("text").alias("text"))
     texts = written(texts.dropDuplicates(["class"]))
 
     lead = members.groupBy("grp").agg(F.min("class").alias("lead"))
