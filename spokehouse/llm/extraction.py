@@ -3,8 +3,8 @@
 The parser's events are cut into lines, one for each block of the page. A line's
 ratio of characters to tags, smoothed over its neighbours, is high in running
 text and low in menus and lists of links. Two clusters of these ratios give the
-threshold. The innermost box around nearly all text above it is the article, of
-which all blocks are kept, however short.
+threshold. The innermost box around all lines above it is the article, of which
+all blocks are kept, however short.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ ASIDE_NAMES = frozenset(
     "navigation newsletter notice notices popup promo related search share sharing sidebar social sponsor sponsored subscribe".split()
 )
 REGIONS = frozenset("article main".split())
-#: The share of a page's dense text that the article's box holds.
-SHARE = 0.9
+#: From so many characters a tag on, in a line and around it, a line is running text even if the page has much longer ones.
+RUNNING, AROUND = np.log1p(12), np.log1p(8)
 KERNEL = np.exp(-(np.arange(-2, 3) ** 2) / 2)
 
 
@@ -118,18 +118,22 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratios = np.array([len(text) / (tags + 1) for text, tags, _ in lines])
+    # On a log scale, a very long paragraph neither lifts the menu beside it nor makes a short paragraph look like one.
+    ratios = np.log1p([len(text) / (tags + 1) for text, tags, _ in lines])
     smooth = np.convolve(np.pad(ratios, 2, mode="edge"), KERNEL / KERNEL.sum(), mode="valid")
-    dense = smooth >= _threshold(smooth)
+    threshold = _threshold(smooth)
+    dense = (ratios >= min(threshold, RUNNING)) & (smooth >= min(threshold, AROUND))
+    if not dense.any():
+        dense = smooth >= threshold
     marked = any(chosen and part in parser.regions for (_, _, part), chosen in zip(lines, dense))
     size = [0] * len(parser.around)
-    for (text, _, part), chosen in zip(lines, dense):
+    for (_, _, part), chosen in zip(lines, dense):
         if chosen and (not marked or part in parser.regions):
-            size[part] += len(text)
-    # A part is numbered after those around it, so the last one with enough text is the innermost.
+            size[part] += 1
+    # A part is numbered after those around it, so the last one with all dense lines is the innermost.
     for part in range(len(size) - 1, 0, -1):
         size[parser.around[part]] += size[part]
-    best = max(part for part, n in enumerate(size) if n >= SHARE * size[0])
+    best = max(part for part, n in enumerate(size) if n == size[0])
     inside = [part == best for part in range(len(size))]
     for part in range(best + 1, len(size)):
         inside[part] = inside[parser.around[part]]

@@ -23,6 +23,18 @@ def test_main_text_spans_the_boxes_of_an_article():
     assert text.count("A long paragraph") == 9 and text.startswith("I\n\n") and "Two" not in text
 
 
+def test_main_text_keeps_the_short_box_beside_a_long_one():
+    part = "<p>A long paragraph with some running text in it, and a second sentence.</p>"
+    menu = "<div id=top><a href=x>One</a> <a href=y>Two</a></div>"
+    for page in (
+        f"<body>{menu}<div id=content><div>{part * 40}</div><div>{part}<p>The end.</p></div></div></body>",
+        f"<body>{menu}<div><article>{part * 40}</article><article>{part}<p>The end.</p></article></div></body>",
+        f"<body>{menu}<div id=content><div><p>{'Very long. ' * 500}</p></div><div>{part}<p>The end.</p></div></div></body>",
+    ):
+        text = extraction.main_text(page)
+        assert text.endswith("second sentence.\n\nThe end.") and "Two" not in text
+
+
 def test_archived_pages_come_back(spark, scratch_dir):
     html = ["<p>é\r\n\r\nWARC/1.1\r\n", "same", None, "same", "", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
