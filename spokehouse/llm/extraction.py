@@ -22,8 +22,9 @@ BLOCKS = frozenset(
     "header hr html legend li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words in an element's class, id or role, whose text never belongs to an article.
+#: Elements whose text never belongs to an article.
 ASIDE = frozenset("aside button footer form head iframe nav noscript script select style svg template textarea title".split())
+#: Classes, ids and roles of elements whose text doesn't either, unless they are an article or hold one.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus footer menu nav navbar "
     "navigation newsletter notice notices popup promo related search share sharing sidebar social sponsor sponsored subscribe".split()
@@ -38,12 +39,16 @@ class _Lines(HTMLParser):
     """Collects (text, tags, part) of each block; a part is the article or else the innermost box around the block.
 
     ``around`` has the part around each part, and ``regions`` those that are marked as the page's main content.
+    Elements with names of asides are counted; ``holders`` are those around an article, and those in ``kept`` are read.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__()
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, part, whether that is an article, aside
+        self.open: list[tuple[str, int, bool, bool, int]] = []  # tag, part, whether that is an article, aside, number if named so
+        self.kept = kept
+        self.holders: set[int] = set()
+        self.named = 0
         self.words: list[str] = []
         self.tags = 0
         self.around = [0]
@@ -66,16 +71,21 @@ class _Lines(HTMLParser):
             return
         if self.open and tag == self.open[-1][0] and tag in ("p", "li", "tr", "option"):
             self.open.pop()  # these end where the next one starts
-        _, part, fixed, aside = self.open[-1] if self.open else ("", 0, False, False)
-        names = re.findall("[a-z]+", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()) if attrs else ()
+        _, part, fixed, aside, _ = self.open[-1] if self.open else ("", 0, False, False, 0)
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split() if attrs else ()
+        number = 0
+        if tag in REGIONS:
+            self.holders.update(n for *_, n in self.open if n)
+        elif tag not in ("html", "body") and (not ASIDE_NAMES.isdisjoint(names) or "header" in names and not fixed):
+            self.named = number = self.named + 1
         # An article's own header holds its title.
-        aside = aside or tag in ASIDE or (tag == "header" or "header" in names) and not fixed or not ASIDE_NAMES.isdisjoint(names) and tag not in ("html", "body")
+        aside = aside or tag in ASIDE or tag == "header" and not fixed or number > 0 and number not in self.kept
         if tag in REGIONS or not fixed and tag in ("div", "section", "td", "body"):
             self.around.append(part)
             part, fixed = len(self.around) - 1, fixed or tag in REGIONS
             if fixed:
                 self.regions.add(part)
-        self.open.append((tag, part, fixed, aside))
+        self.open.append((tag, part, fixed, aside, number))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -109,12 +119,19 @@ def _threshold(ratios: np.ndarray) -> float:
     return (low + high) / 2
 
 
-def main_text(html: str | None) -> str:
-    """The article's blocks, joined by blank lines; empty if there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
+def _parsed(html: str, kept: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(kept)
+    parser.feed(html)
     parser.close()
     parser.end_line()
+    return parser
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks, joined by blank lines; empty if there is none."""
+    parser = _parsed(html or "")
+    if parser.holders:  # known only once the article inside has been seen
+        parser = _parsed(html, frozenset(parser.holders))
     lines = parser.lines
     if not lines:
         return ""

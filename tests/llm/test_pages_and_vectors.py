@@ -35,6 +35,20 @@ def test_main_text_keeps_the_short_box_beside_a_long_one():
         assert text.endswith("second sentence.\n\nThe end.") and "Two" not in text
 
 
+def test_names_exclude_neither_articles_nor_the_boxes_around_them():
+    part = "<p>A long paragraph with some running text in it, and a second sentence.</p>" * 3
+    menu = "<div class=menu>Some words of a menu, which are long enough to be a sentence.</div>"
+    for page in (
+        f'<main class="content has-sidebar">{part}</main>',
+        f'<article class="post no-comments">{part}</article>',
+        f'<article class="related">{part}</article>',
+        f'<div class="social"><div id="search"><article>{part}</article></div></div>',
+        f'<div id="search-results">{part}</div>',
+    ):
+        text = extraction.main_text(f"<body>{menu}{page}</body>")
+        assert text.count("A long paragraph") == 3 and "menu" not in text
+
+
 def test_archived_pages_come_back(spark, scratch_dir):
     html = ["<p>é\r\n\r\nWARC/1.1\r\n", "same", None, "same", "", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
