@@ -6,7 +6,8 @@ no pattern allows: a phone number without its country code, an address cut
 short. So the words with digits or an @ of a text form a conditional random
 field. Neighbouring words are linked, and so are distant ones that look alike;
 labels of the found spans spread over these links by loopy belief propagation,
-and words that end up almost certainly labelled become spans, too.
+and words that end up almost certainly labelled become spans, too. So do words
+whose own shape is telling enough, in texts without any found span as well.
 """
 
 from __future__ import annotations
@@ -36,11 +37,13 @@ SHAPE_WEIGHTS = np.array([
     [-1.3, -0.3, 1.4, 2.2, -1.7, -1.5, -0.8],
     [1.1, -0.6, -2.4, 0.4, -1.4, 3.8, 2.8],
 ])
-#: Without a link to a found span, a word is none with these log odds.
+#: Log odds for none, beside those of a word's shape.
 NONE = 4.0
 #: Log odds for equal labels of words that look alike, and of neighbours.
 ALIKE, NEAR = 6.0, 1.5
 SURE = 0.9
+#: Digits from which a word can be a number of its own, and numbers with equal digits are alike.
+MIN_DIGITS = 7
 ROUNDS = 12
 
 
@@ -87,7 +90,7 @@ def _key(word: str) -> str:
     if "@" in word:
         return word.partition("@")[0].lower()
     digits = re.sub("[^0-9]", "", word)
-    return digits if len(digits) >= 7 else word.strip(".,;:!?()[]<>\"'").lower()
+    return digits if len(digits) >= MIN_DIGITS else word.strip(".,;:!?()[]<>\"'").lower()
 
 
 def _beliefs(unary: np.ndarray, links: np.ndarray, strength: np.ndarray) -> np.ndarray:
@@ -111,7 +114,7 @@ def _beliefs(unary: np.ndarray, links: np.ndarray, strength: np.ndarray) -> np.n
 
 
 def _spread(text: str, found: list[tuple[int, int, int]], failed: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """Further spans that look like the found ones."""
+    """Further spans: words that look like the found ones, or like each other and personal data."""
     words = [(m.start(), m.end()) for m in _WORD.finditer(text)]
     known = np.full(len(words), -1)
     starts, ends = np.array(words).reshape(-1, 2).T
@@ -131,13 +134,19 @@ def _spread(text: str, found: list[tuple[int, int, int]], failed: list[tuple[int
             links.append((seen[key], i))
             strength.append(ALIKE if len(key) >= 7 or "@" in word else NEAR)
         seen[key] = i
-    if not links:
-        return []
-    unary = np.array([_shape(w) for w in own]) @ SHAPE_WEIGHTS.T
+    pairs = np.array(links, int).reshape(-1, 2)
+    linked = known > 0
+    for _ in range(ROUNDS):
+        linked[pairs[linked[pairs].any(1)]] = True
+    shapes = np.array([_shape(w) for w in own])
+    unary = shapes @ SHAPE_WEIGHTS.T
     unary[:, 0] += NONE
+    # Scores and numbered items are shaped like parts of phone numbers, so only a found span can give them a label.
+    short = ~linked & (shapes[:, 2] < MIN_DIGITS / 16)
+    unary[short, 1:] = np.minimum(unary[short, 1:], unary[short, :1])
     unary[known >= 0] = -30
     unary[known >= 0, known[known >= 0]] = 30
-    p = _beliefs(unary, np.array(links), np.array(strength))
+    p = _beliefs(unary, pairs, np.array(strength))
     labels = np.where((known < 0) & (p[:, 1:].max(1) > SURE), p[:, 1:].argmax(1), -1)
     more: list[tuple[int, int, int]] = []
     for i in np.flatnonzero(labels >= 0):
@@ -153,7 +162,7 @@ def _spread(text: str, found: list[tuple[int, int, int]], failed: list[tuple[int
 def find(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The pattern's spans of a text, and all its spans, as (start, place in KINDS, end) in order."""
     found, failed = base_spans(text or "")
-    return found, sorted(found + _spread(text, found, failed)) if found else []
+    return found, sorted(found + _spread(text or "", found, failed))
 
 
 def spans(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -125,6 +125,18 @@ def test_personal_data_patterns_and_further_mentions(documents):
     assert out[3] == "In 2010-2014 there were 1,200 of them."
 
 
+def test_personal_data_is_found_without_any_pattern_match():
+    # The numbers are made up for the test.
+    number = "+49/30-1234567"
+    text = f"Call {number} by 2010. In short: {number}."
+    found, every = pii.find(text)
+    assert not found and [(pii.KINDS[k], text[a:b]) for a, k, b in every] == [("phone", number)] * 2
+    assert [b - a for a, _, b in pii.find("Call +49/30-12345 now.")[1]] == [12]
+    for plain in ("COVID-19 and COVID-19, COVID-19 again", "(1) or (2), then (1) and (1)", "It ended 3-1, 2-1, 3-1 and 2-1.", "2010-2014, 2010-2014"):
+        assert pii.find(plain) == ([], [])
+        assert len(pii.find(f"Jo has the address jo.do@mail.example.com here. {plain}")[1]) == 1
+
+
 def test_operators_take_an_empty_table(documents):
     none = documents(["x"]).limit(0)
     for result in (near_duplicates.near_duplicates(none), repeats.remove_repeats(none), bpe.encode(none), pii.spans(none)):
