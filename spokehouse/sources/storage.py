@@ -62,6 +62,22 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(text)
 
 
+def file_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of each data file at or under ``path``; hidden files are left out."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    root = fs.getFileStatus(p).getPath().toString()
+    it = fs.listFiles(p, True)
+    versions = {}
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().toString()
+        if not any(part[:1] in ("_", ".") and "=" not in part for part in name[len(root):].split("/") if part):
+            versions[name] = f"{st.getLen()}:{st.getModificationTime()}"
+    return versions
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A content fingerprint of files: their paths, sizes and modification times."""
     import hashlib

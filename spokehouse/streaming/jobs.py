@@ -56,15 +56,32 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _area(b: WarehouseBuild, name: str) -> str:
-    """A stream's own folder, which stays the same as files arrive, so that a restart goes on where the stream stopped."""
-    return b.wh.path("streams", name)
+def _area(b: WarehouseBuild, name: str, table: str) -> str:
+    """A stream's own folder, which stays the same as files arrive, so that a restart goes on where the stream stopped.
+
+    The file source knows files by their path alone. So when a file of an
+    earlier run has changed its size or time, the stream starts anew in
+    another folder. Rows of files that are gone stay.
+    """
+    root = b.wh.path("streams", name)
+    log = f"{root}/_files"
+    entries = sorted(n for n in storage.list_names(b.spark, log) if n.endswith(".json"))
+    last = storage.read_json(b.spark, f"{log}/{entries[-1]}") if entries else {"area": root, "files": {}}
+    area, known = last["area"], last["files"]
+    files = storage.file_versions(b.spark, table_path(b.source_dir, table))
+    run = new_run_id()
+    if any(known.get(f, version) != version for f, version in files.items()):
+        area, known = f"{root}/since-{run}", {}
+    if not entries or files.keys() - known.keys():
+        # Written before the stream starts, so that a stopped run's files are known, too.
+        storage.write_json_atomic(b.spark, f"{log}/{run}.json", {"area": area, "files": known | files})
+    return area
 
 
 def stream_silver_sales(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Clean sales lines as they arrive, appending to the silver sales table."""
     b = WarehouseBuild(spark, source_dir)
-    area = _area(b, "silver_sales")
+    area = _area(b, "silver_sales", "crm_sales_details")
     src = _source_stream(spark, table_path(source_dir, "crm_sales_details"), BRONZE_SCHEMAS["crm_sales_details"],
                          max_files)
     _run(S.silver_sales(src).writeStream.format("parquet").option("path", f"{area}/table"), f"{area}/_checkpoint")
@@ -75,7 +92,7 @@ def fact_sales_stream(spark: SparkSession, source_dir: str, max_files: int | Non
     """Key streaming sales lines against gold dimensions built once."""
     b = WarehouseBuild(spark, source_dir)
     gold = b.gold()
-    area = _area(b, "fact_sales")
+    area = _area(b, "fact_sales", "crm_sales_details")
     src = _source_stream(spark, table_path(source_dir, "crm_sales_details"), BRONZE_SCHEMAS["crm_sales_details"],
                          max_files)
     fact = G.fact_sales(S.silver_sales(src), gold["dim_customers"], gold["dim_products"])
@@ -86,7 +103,7 @@ def fact_sales_stream(spark: SparkSession, source_dir: str, max_files: int | Non
 def sales_stream_dedup(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Pass each distinct sales line once; the seen-row state lives in the checkpoint."""
     b = WarehouseBuild(spark, source_dir)
-    area = _area(b, "sales_dedup")
+    area = _area(b, "sales_dedup", "crm_sales_details")
     src = _source_stream(spark, table_path(source_dir, "crm_sales_details"), BRONZE_SCHEMAS["crm_sales_details"],
                          max_files)
     _run(src.dropDuplicates().writeStream.format("parquet").option("path", f"{area}/table"), f"{area}/_checkpoint")
@@ -100,7 +117,7 @@ def sales_stream_monthly_revenue(spark: SparkSession, source_dir: str, max_files
     published table in one commit; late lines update their old month.
     """
     b = WarehouseBuild(spark, source_dir)
-    area = _area(b, "monthly_revenue")
+    area = _area(b, "monthly_revenue", "crm_sales_details")
     src = _source_stream(spark, table_path(source_dir, "crm_sales_details"), BRONZE_SCHEMAS["crm_sales_details"],
                          max_files)
     sales = S.silver_sales(src)
@@ -122,7 +139,7 @@ def sales_stream_monthly_revenue(spark: SparkSession, source_dir: str, max_files
 def customer_stream_upsert(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Upsert streaming CRM customer records into silver customers by id."""
     b = WarehouseBuild(spark, source_dir)
-    area = _area(b, "customer_upsert")
+    area = _area(b, "customer_upsert", "crm_cust_info")
     store = CustomerStore(spark, f"{area}/store")
     src = _source_stream(spark, table_path(source_dir, "crm_cust_info"), BRONZE_SCHEMAS["crm_cust_info"], max_files)
 
@@ -142,7 +159,7 @@ def landing_stream_ingest(spark: SparkSession, source_dir: str, max_files: int |
     modification time.
     """
     b = WarehouseBuild(spark, source_dir)
-    area = _area(b, "landing_ingest")
+    area = _area(b, "landing_ingest", "landing_lines")
     loader = BronzeLoader(spark, f"{area}/bronze")
     ledger = read_ledger(spark, source_dir).checkpoint(eager=True)
     path = table_path(source_dir, "landing_lines")

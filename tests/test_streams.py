@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,28 @@ def split_source(spark, sf001, tmp_path_factory):
     return out
 
 
+@pytest.mark.parametrize("name", ["stream_silver_sales", "sales_stream_dedup", "sales_stream_monthly_revenue"])
+def test_stream_starts_anew_when_a_file_is_replaced(spark, sf0001, scratch_dir, name):
+    sales = pq.read_table(os.path.join(sf0001, "crm_sales_details.parquet"))
+    runs = []
+    for rows in (sales.slice(0, 100), sales):
+        pq.write_table(rows, os.path.join(scratch_dir, "crm_sales_details.parquet"))
+        runs.append(_multiset(getattr(streams, name)(spark, scratch_dir)))
+    assert runs[0] != runs[1]
+    assert runs[1] == _multiset(getattr(streams, name)(spark, sf0001))
+
+
+def test_stream_goes_on_when_a_file_is_added(spark, sf0001, scratch_dir):
+    sales = spark.read.parquet(os.path.join(sf0001, "crm_sales_details.parquet"))
+    table = os.path.join(scratch_dir, "crm_sales_details.parquet")
+    files = []
+    for _ in range(2):
+        sales.limit(100).coalesce(1).write.mode("append").parquet(table)
+        result = streams.stream_silver_sales(spark, scratch_dir)
+        files.append(set(result.inputFiles()))
+    assert result.count() == 200 and files[0] < files[1]
+
+
 def _multiset(df):
     return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
 
