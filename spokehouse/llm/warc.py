@@ -27,10 +27,14 @@ FILE_CAPTURES = 2000
 DATE = "2024-01-01T00:00:00Z"
 
 
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 @F.pandas_udf(StringType())
 def payload_digest(payload: pd.Series) -> pd.Series:
     """The SHA-1 of a text's UTF-8 bytes in base32."""
-    return payload.map(lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode())
+    return payload.map(lambda text: _digest(text.encode()))
 
 
 def _record(kind: str, record_id: Column, headers: dict[str, Column], block: Column) -> Column:
@@ -96,7 +100,8 @@ def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each capture in the archives of a folder: ``request``, ``response`` and ``metadata``, each with its fields.
 
-    A capture without one of them has null there. Files are read whole, so they should hold some ten megabytes each.
+    A capture without one of them has null there. A response's ``payload_bytes`` and ``digest`` are those of the payload
+    that was read, whatever its headers say. Files are read whole, so they should hold some ten megabytes each.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,7 +114,11 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                     if headers.get("content-type", "").startswith("application/http"):
                         head, _, payload = block.partition(b"\r\n\r\n")
                         http = dict(line.partition(":")[::2] for line in head.decode("utf-8", "replace").lower().split("\r\n")[1:])
-                    rows.append([*map(headers.get, names), int(http.get("content-length", len(payload))), payload])
+                    n = int(http.get("content-length", len(payload)))
+                    if headers.get("warc-type") == "response":
+                        # A revisit has only its headers to tell; here they may differ from what is left of the payload.
+                        n, headers["warc-payload-digest"] = len(payload), "sha1:" + _digest(payload)
+                    rows.append([*map(headers.get, names), n, payload])
                 yield pd.DataFrame(rows, columns=["type", "record_id", "concurrent_to", "url", "digest", "refers_to", "payload_bytes", "payload"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")

@@ -1,6 +1,7 @@
 """Page texts, web archives, URL filters and vector search on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
 
 import numpy as np
@@ -63,6 +64,17 @@ def test_archived_pages_come_back(spark, scratch_dir):
             assert bytes(r["payload"]) == data
 
 
+def test_a_damaged_payload_is_measured_as_it_is_read(spark, scratch_dir):
+    # The record is made up for the test: its headers speak of a longer payload with another digest.
+    block = b"HTTP/1.1 200 OK\r\nContent-Length: 400\r\n\r\nhalf a pa"
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nContent-Type: application/http\r\nWARC-Payload-Digest: sha1:AAAA\r\nContent-Length: {len(block)}\r\n\r\n"
+    with gzip.open(f"{scratch_dir}/a.warc.gz", "wb") as f:
+        f.write(head.encode() + block + b"\r\n\r\n")
+    (row,) = warc.read(spark, scratch_dir).collect()
+    assert row["response"]["payload_bytes"] == 9
+    assert row["response"]["digest"] == "sha1:" + base64.b32encode(hashlib.sha1(b"half a pa").digest()).decode()
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     events = [("a", "example.com", "add", 1), ("a", "example.com", "add", 15), ("a", "example.com", "remove", 31), ("b", "x.example.com/p/q", "add", 10), ("b", None, "add", 1)]
     urls = [("http://X.example.com:80/p/q/r?x=1", 20, ["a", "b"]), ("http://x.example.com/p/q", 31, ["b"]), ("http://example.com", 31, []), ("http://notexample.com/", 20, []), (None, 20, []), ("http://example.com", None, []), ("nonsense", 1, [])]
