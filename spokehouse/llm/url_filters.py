@@ -29,7 +29,8 @@ def patterns(url: Column) -> Column:
     """All patterns that match a URL: its host and the host's parents, each alone and with every leading part of the path."""
     rest = F.regexp_extract(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^?#]*)", 1)
     host = F.regexp_replace(F.split_part(rest, F.lit("/"), F.lit(1)), r"\.?(:[0-9]*)?$", "")
-    path = F.filter(F.slice(F.split(rest, "/"), 2, 100), lambda part: part != "")
+    parts = F.split(rest, "/")
+    path = F.filter(F.slice(parts, F.lit(2), F.size(parts)), lambda part: part != "")
     names = F.split(host, r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
     paths = F.transform(F.sequence(F.lit(0), F.size(path)), lambda n: F.array_join(F.concat(F.array(F.lit("")), F.slice(path, 1, n)), "/"))

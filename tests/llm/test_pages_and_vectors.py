@@ -83,6 +83,13 @@ def test_captures_are_judged_by_the_entries_of_their_day(spark):
     assert {r["id"]: r["lists"] for r in found.collect()} == {i: lists for i, (_, _, lists) in enumerate(urls)}
 
 
+def test_entries_match_paths_of_any_length(spark):
+    path = "example.com/" + "/".join(map(str, range(150)))
+    captures = spark.createDataFrame([(f"http://{path}/x", 2)], "url string, fetched_at int")
+    events = spark.createDataFrame([("a", path, "add", 1)], "list string, pattern string, action string, at int")
+    assert url_filters.judge(captures, events).first()["pattern"] == path
+
+
 def test_search_finds_what_all_scores_show(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(3000, 8)))] + [(3000, None), (3001, [1.0, None]), (3002, [float("nan")] * 8), (7, [0.5] * 8)]
