@@ -1,12 +1,11 @@
-"""Removing long passages that occur more than once, with a family of suffix arrays that grows by batches.
+"""Removing long passages that occur more than once, with an index of suffixes that grows by batches.
 
 A string of :data:`LENGTH` bytes is looked for among all others through one
 suffix within it: the one whose head has the least hash. Equal strings choose
 equal suffixes, so an index needs only these, about one for every seventy
-bytes. Each batch of texts becomes a sorted array of them. A new array is
-scanned against all levels of the family for heads that occur again, and levels
-of equal size are merged, so every suffix is rewritten a logarithmic number of
-times.
+bytes. Each batch of texts becomes a level of them. Heads that occur again are
+counted over a new level and all earlier ones, and levels of equal size are
+merged, so every suffix is rewritten a logarithmic number of times.
 
 Suffixes with equal heads are then compared as far as the strings around them
 reach: first all strings that a suffix stands for at once, then those of
@@ -87,7 +86,7 @@ def _key() -> Column:
 
 
 def suffix_array(documents: DataFrame) -> DataFrame:
-    """The sampled suffixes of each text, in the order of their heads within each partition.
+    """The sampled suffixes of each text.
 
     ``core`` and ``same`` are hashes of the head and of all strings from
     ``start`` to ``stop`` that the suffix at ``at`` stands for.
@@ -106,11 +105,11 @@ def suffix_array(documents: DataFrame) -> DataFrame:
                 yield pd.DataFrame(dict(zip(("key", "at", "start", "stop", "core", "same"), map(np.concatenate, zip(*parts)))))
 
     rows = documents.select(_key(), F.encode("text", "UTF-8").alias("text"))
-    return rows.mapInPandas(run, "key long, at int, start int, stop int, core long, same long").sortWithinPartitions("core")
+    return rows.mapInPandas(run, "key long, at int, start int, stop int, core long, same long")
 
 
 class SuffixFamily:
-    """Suffix arrays of growing size, and the heads that were found in more than one place."""
+    """Levels of suffixes of growing size, and the heads that were found in more than one place."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
@@ -119,7 +118,7 @@ class SuffixFamily:
     def add(self, documents: DataFrame) -> None:
         while len(self.levels) > 1 and self.levels[-1][0] >= self.levels[-2][0]:
             (n, a), (m, b) = self.levels.pop(), self.levels.pop()
-            self.levels.append((n + m, written(a.union(b).sortWithinPartitions("core"))))
+            self.levels.append((n + m, written(a.union(b))))
         new = written(suffix_array(documents))
         heads = reduce(DataFrame.union, [level.select("core", F.lit(0).alias("fresh")) for _, level in self.levels], new.select("core", F.lit(1)))
         counts = heads.toDF("core", "fresh").groupBy("core").agg(F.sum("fresh").alias("fresh"), F.count("*").alias("n"))
