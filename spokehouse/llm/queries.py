@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import bpe, extraction, mixing, near_duplicates, pii, quality, repeats, top_k, warc
+from spokehouse.llm import bpe, extraction, language, lexical, mixing, near_duplicates, pii, quality, repeats, top_k, warc
 from spokehouse.llm.common import saved, shared_folder
 
 
@@ -78,3 +78,16 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without the passages that occur more than once."""
     left = repeats.remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
     return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each text, learned from three quarters of the documents; the others, marked ``held_out``, show how well."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = table(spark, source_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    judged = language.identify(documents.drop("lang"), language.fit(documents.where("NOT held_out")))
+    return judged.select("doc.doc_id", "doc.held_out", "lang_pred", "score")
+
+
+def ranked_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    return lexical.search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
