@@ -23,7 +23,7 @@ SHORTEST = 12
 #: Words of the smallest blocks. A run of SHORTEST words holds one of them, and its next occurrence, whatever the period.
 BLOCK = 4
 #: Texts are searched together up to this number of words; a longer text is searched by itself.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
 
 
 class WaveletTree:
