@@ -391,4 +391,5 @@ def bronze_load_folder(spark: SparkSession, landing_dir: str, bronze_root: str,
     folders themselves; ``ledger`` names files loaded by an earlier system.
     """
     known = ledger if ledger is not None else spark.createDataFrame([], "file_name string")
-    return BronzeLoader(spark, bronze_root).load(L.read_landing_folder(spark, landing_dir), known)
+    lines = L.records(L.read_landing_folder(spark, landing_dir)).checkpoint(eager=True)
+    return BronzeLoader(spark, bronze_root).load(lines, known)

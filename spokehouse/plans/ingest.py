@@ -21,49 +21,52 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokehouse.sources import storage
-from spokehouse.sources.landing import FILE_KEY, data_lines, file_validity, landing_files, typed_rows
+from spokehouse.sources.landing import (
+    FILE_KEY, data_lines, file_validity, landing_files, lines_from_content, records, target_table, typed_rows,
+)
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
 
 REPORT_COLUMNS = [*FILE_KEY, "target_table", "status", "rows_loaded"]
 BATCH = "load_batch"
 
 
-def file_statuses(lines: DataFrame, ledger_names: DataFrame, loaded_before: DataFrame | None = None,
-                  loaded_before_status: str = "ledger", parsed: DataFrame | None = None) -> DataFrame:
-    """Status of each landing file: ledger, repeat, failed or loaded.
+def file_statuses(files: DataFrame, ledger_names: DataFrame, loaded_before: DataFrame, loaded_before_status: str = "ledger",
+                  order: str = "modified_at") -> DataFrame:
+    """``files`` with each file's ``status``: ledger, repeat, failed or loaded, and its ``rows_loaded``.
 
-    ``ledger_names`` are names loaded before this load; ``loaded_before``
-    names loaded by earlier runs of this load, reported as
-    ``loaded_before_status``. Among the other versions of a name, ordered by
-    modification time, the first that parses is loaded; later ones repeat.
+    ``files`` tells by ``valid`` whether a file parses. ``ledger_names`` are
+    names loaded before this load. ``loaded_before`` has a ``file_name`` and its
+    ``order`` for each file that earlier runs of this load have loaded. With
+    the status ``ledger``, all files of these names get it. With ``repeat``,
+    they compete with the new ones: of each name, files later in ``order`` than
+    the first that parses repeat it. Files at the same place load together.
     """
-    files = landing_files(lines).join(file_validity(lines, parsed), FILE_KEY)
     ledger = ledger_names.where(F.col("file_name").isNotNull()).select(
         F.col("file_name").alias("_l")).distinct().withColumn("_in_ledger", F.lit(True))
-    files = files.join(ledger, F.col("file_name") == F.col("_l"), "left").drop("_l")
-    if loaded_before is not None:
-        before = loaded_before.select(F.col("file_name").alias("_b")).distinct().withColumn("_before", F.lit(True))
-        files = files.join(before, F.col("file_name") == F.col("_b"), "left").drop("_b")
-    else:
-        files = files.withColumn("_before", F.lit(None).cast("boolean"))
-    earlier = Window.partitionBy("file_name").orderBy("modified_at").rowsBetween(Window.unboundedPreceding, -1)
-    prior_valid = F.coalesce(F.max(F.col("valid").cast("int")).over(earlier), F.lit(0)) == 1
+    before = loaded_before.groupBy(F.col("file_name").alias("_b")).agg(F.min(order).alias("_before"))
+    valid = files.where("valid").groupBy(F.col("file_name").alias("_v")).agg(F.min(order).alias("_first"))
+    files = files.join(ledger, F.col("file_name") == F.col("_l"), "left").join(
+        before, F.col("file_name") == F.col("_b"), "left").join(valid, F.col("file_name") == F.col("_v"), "left")
+    is_before = F.col("_before").isNotNull() if loaded_before_status == "ledger" else F.lit(False)
     status = (
-        F.when(F.col("_in_ledger").isNotNull(), F.lit("ledger"))
-        .when(F.col("_before").isNotNull(), F.lit(loaded_before_status))
-        .when(prior_valid, F.lit("repeat"))
+        F.when(F.col("_in_ledger").isNotNull() | is_before, F.lit("ledger"))
+        .when(F.least("_before", "_first") < F.col(order), F.lit("repeat"))
         .when(F.col("valid"), F.lit("loaded"))
         .otherwise(F.lit("failed"))
     )
-    return files.withColumn("status", status).select(
-        *FILE_KEY, "target_table", "status",
-        F.when(F.col("status") == "loaded", F.col("data_lines")).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
-    )
+    files = files.withColumn("status", status).drop("_l", "_b", "_v", "_in_ledger", "_before", "_first")
+    return files.withColumn("rows_loaded", F.when(F.col("status") == "loaded", F.col("data_lines")).otherwise(F.lit(0)).cast("long"))
 
 
 class BronzeLoader:
     """Exactly-once loading of landing files into bronze tables under ``root``."""
 
+    #: What identifies a file, and which of two files of one name came first.
+    key = FILE_KEY
+    key_types = [T.StringType(), T.StringType(), T.TimestampNTZType()]
+    order = "modified_at"
+    report_columns = REPORT_COLUMNS
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -72,82 +75,114 @@ class BronzeLoader:
         return f"{self.root}/{name}"
 
     def _schema(self, name: str) -> T.StructType:
-        key = [T.StructField("folder", T.StringType()), T.StructField("file_name", T.StringType()),
-               T.StructField("modified_at", T.TimestampNTZType())]
+        key = [T.StructField(c, t) for c, t in zip(self.key, self.key_types)]
         batch = [T.StructField(BATCH, T.StringType())]
         if name == "_load_log":
-            return T.StructType(key + [T.StructField("target_table", T.StringType()),
-                                       T.StructField("status", T.StringType()),
-                                       T.StructField("rows_loaded", T.LongType())] + batch)
+            types = {"late": T.BooleanType(), "rows_loaded": T.LongType()}
+            rest = [T.StructField(c, types.get(c, T.StringType())) for c in self.report_columns if c not in self.key]
+            return T.StructType(key + rest + batch)
         if name == "processed_files":
             return T.StructType([T.StructField("file_name", T.StringType())] + batch)
         return T.StructType(key + [T.StructField("line_no", T.IntegerType())]
                             + list(BRONZE_SCHEMAS[name].fields) + batch)
 
-    def _read(self, name: str) -> DataFrame | None:
-        if name == "_load_log" and not storage.exists(self.spark, self.path(name)):
-            return None
+    def _read(self, name: str) -> DataFrame:
+        """A dataset of this load; empty before anything is written."""
         if not storage.exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], self._schema(name))
         return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
 
-    def load_log(self) -> DataFrame | None:
+    def load_log(self) -> DataFrame:
+        """The report of every file handled so far."""
         return self._read("_load_log")
 
-    def committed(self, df: DataFrame | None) -> DataFrame | None:
+    def batches(self) -> list[str]:
+        """The ids of the committed batches; there is one a load that found new files."""
+        return sorted(r[BATCH] for r in self.load_log().select(BATCH).distinct().collect())
+
+    def committed(self, df: DataFrame) -> DataFrame:
         """Rows of committed batches only."""
-        log = self.load_log()
-        if df is None or log is None:
-            return None
-        batches = log.select(BATCH).distinct()
-        return df.join(F.broadcast(batches), BATCH, "left_semi")
+        return df.join(self.load_log().select(BATCH).distinct(), BATCH, "left_semi")
 
-    def table(self, name: str) -> DataFrame | None:
-        """The committed rows of a bronze table, without load bookkeeping."""
-        rows = self.committed(self._read(name))
-        if rows is None:
-            return None
+    def table(self, name: str, batches: list[str] | None = None) -> DataFrame:
+        """The committed rows of a bronze table, or those of ``batches``, without load bookkeeping."""
+        rows = self._read(name)
+        rows = self.committed(rows) if batches is None else rows.where(F.col(BATCH).isin(batches))
         return rows.select(*[f.name for f in BRONZE_SCHEMAS[name].fields])
 
-    def ledger(self) -> DataFrame | None:
+    def ledger(self) -> DataFrame:
         return self.committed(self._read("processed_files"))
 
     def _write(self, df: DataFrame, name: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path(name)))
 
-    def load(self, lines: DataFrame, source_ledger: DataFrame, loaded_before_status: str = "ledger") -> DataFrame:
-        """Load the files not handled before; return the report of every landing file."""
+    def _judged(self, files: DataFrame, log: DataFrame) -> DataFrame:
+        """Room for further columns of the report."""
+        return files
+
+    def load(self, lines: DataFrame, source_ledger: DataFrame, loaded_before_status: str = "ledger",
+             files: DataFrame | None = None) -> DataFrame:
+        """Load the files not handled before; return the report of every landing file.
+
+        ``files`` lists them where some have no lines.
+        """
         log = self.load_log()
-        files = lines.select(*FILE_KEY).distinct()
-        new = files if log is None else files.join(log.select(*FILE_KEY), FILE_KEY, "left_anti")
-        new_lines = lines.join(new, FILE_KEY, "left_semi")
-        before = None
-        if log is not None:
-            before = log.where(F.col("status") == "loaded").select("file_name")
+        files = (lines if files is None else files).select(*self.key).distinct()
+        new = files.join(log.select(*self.key), self.key, "left_anti")
+        new_lines = lines.join(new, self.key, "left_semi")
         # Lines are split and matched to their header once; the checks and
         # every bronze table read the checkpointed result.
-        parsed = data_lines(new_lines).checkpoint(eager=True)
-        report = file_statuses(new_lines, source_ledger, before, loaded_before_status, parsed)
-        report = report.checkpoint(eager=True)
+        parsed = data_lines(new_lines, self.key).checkpoint(eager=True)
+        found = landing_files(new_lines, self.key).drop("target_table").join(file_validity(new_lines, parsed, self.key), self.key)
+        has_header = new_lines.where("line_no = 1").select(*self.key).distinct().withColumn("_header", F.lit(True))
+        report = new.join(found, self.key, "left").join(has_header, self.key, "left").withColumns({
+            "valid": F.coalesce(F.col("valid") & F.col("_header"), F.lit(False)), "target_table": target_table(F.col("file_name"))})
+        before = log.where(F.col("status") == "loaded").select("file_name", self.order)
+        report = self._judged(file_statuses(report, source_ledger, before, loaded_before_status, self.order), log)
+        report = report.select(*self.report_columns).checkpoint(eager=True)
         batch = self._batch_id(report)
         if batch is not None:
-            loaded = report.where(F.col("status") == "loaded").select(*FILE_KEY, "target_table")
+            loaded = report.where(F.col("status") == "loaded").select(*self.key, "target_table")
             for table in BRONZE_SCHEMAS:
-                files_of = loaded.where(F.col("target_table") == table).select(*FILE_KEY)
-                rows = typed_rows(new_lines, table, parsed).join(files_of, FILE_KEY, "left_semi")
+                files_of = loaded.where(F.col("target_table") == table).select(*self.key)
+                rows = typed_rows(new_lines, table, parsed, self.key).join(files_of, self.key, "left_semi")
                 self._write(rows.withColumn(BATCH, F.lit(batch)), table)
-            self._write(loaded.select("file_name").withColumn(BATCH, F.lit(batch)), "processed_files")
+            self._write(loaded.select("file_name").distinct().withColumn(BATCH, F.lit(batch)), "processed_files")
             self._write(report.withColumn(BATCH, F.lit(batch)), "_load_log")
-        full_log = self.load_log()
-        return full_log.join(files, FILE_KEY, "left_semi").select(*REPORT_COLUMNS)
+        return self.load_log().join(files, self.key, "left_semi").select(*self.report_columns)
 
-    @staticmethod
-    def _batch_id(report: DataFrame) -> str | None:
+    def _batch_id(self, report: DataFrame) -> str | None:
         """An order-independent fingerprint of the files in ``report``; None when empty."""
-        h = F.xxhash64(F.col("folder"), F.col("file_name"), F.col("modified_at"))
+        h = F.xxhash64(*self.key)
         row = report.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s"),
                          F.bit_xor(h).alias("x")).collect()[0]
         if row["n"] == 0:
             return None
         return f"{row['n']}-{abs(int(row['s'])) % (10 ** 18):018d}-{int(row['x']) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+class ArrivalLoader(BronzeLoader):
+    """The load of files that are told apart by the number of their arrival, whatever their modification times.
+
+    The first arrival of a name that parses is loaded. ``late`` marks arrivals
+    that are older than an earlier one of their name.
+    """
+
+    key = ["arrival_no", *FILE_KEY]
+    key_types = [T.LongType(), *BronzeLoader.key_types]
+    order = "arrival_no"
+    report_columns = [*key, "target_table", "status", "late", "rows_loaded"]
+
+    def load_arrivals(self, arrivals: DataFrame, source_ledger: DataFrame) -> DataFrame:
+        """Load whole files, given with their ``content``; earlier arrivals must have been loaded before or be among them."""
+        lines = records(lines_from_content(arrivals, self.key), self.key).checkpoint(eager=True)
+        return self.load(lines, source_ledger, "repeat", arrivals)
+
+    def _judged(self, files: DataFrame, log: DataFrame) -> DataFrame:
+        names = files.select("file_name").distinct()
+        known = log.join(names, "file_name", "left_semi").groupBy("file_name").agg(F.max("modified_at").alias("_newest"))
+        earlier = Window.partitionBy("file_name").orderBy("arrival_no").rowsBetween(Window.unboundedPreceding, -1)
+        newest = F.greatest(F.max("modified_at").over(earlier), F.col("_newest"))
+        late = F.coalesce(newest > F.col("modified_at"), F.lit(False))
+        return files.join(known, "file_name", "left").withColumn("late", late).drop("_newest")

@@ -23,13 +23,13 @@ FILE_KEY = ["folder", "file_name", "modified_at"]
 
 # A comma followed by an even number of double quotes up to the end of the
 # line, i.e. a comma outside quoted fields.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 # Text patterns a field must match to be stored in a column of each type.
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
 
 INT_RANGE = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
@@ -69,9 +69,9 @@ def schema_columns(table: Column) -> Column:
     return out
 
 
-def landing_files(lines: DataFrame) -> DataFrame:
+def landing_files(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
     """One row per landing file: key, target table and number of data lines."""
-    files = lines.groupBy(*FILE_KEY).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    files = lines.groupBy(*key).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
     return files.withColumn("target_table", target_table(F.col("file_name")))
 
 
@@ -92,22 +92,22 @@ def pending_landing_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
     """Per file: target table and header names (lower-cased, spaces kept)."""
     h = lines.where(F.col("line_no") == 1).select(
-        *FILE_KEY, F.transform(split_fields(F.col("line")), lambda n: F.lower(n)).alias("header"))
+        *key, F.transform(split_fields(F.col("line")), lambda n: F.lower(n)).alias("header"))
     return h.withColumn("target_table", target_table(F.col("file_name")))
 
 
-def header_check(lines: DataFrame) -> DataFrame:
+def header_check(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
     """Per file: schema columns missing from the header, extra names, reordering.
 
     A file routed to no bronze table has no schema to compare with: its
     lists and ``reordered`` are NULL and it never matches.
     """
-    files = landing_files(lines).select(*FILE_KEY, "target_table")
-    h = headers(lines).drop("target_table")
-    df = files.join(h, FILE_KEY, "left").withColumn("_schema", schema_columns(F.col("target_table")))
+    files = landing_files(lines, key).select(*key, "target_table")
+    h = headers(lines, key).drop("target_table")
+    df = files.join(h, key, "left").withColumn("_schema", schema_columns(F.col("target_table")))
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     schema = F.col("_schema")
     missing = F.filter(schema, lambda c: ~F.array_contains(header, c))
@@ -116,19 +116,19 @@ def header_check(lines: DataFrame) -> DataFrame:
     in_schema_order = F.filter(schema, lambda c: F.array_contains(header, c))
     known = F.col("target_table").isNotNull()
     return df.select(
-        *FILE_KEY, "target_table",
+        *key, "target_table",
         F.when(known, missing).alias("missing"), F.when(known, extra).alias("extra"),
         F.when(known, in_header_order != in_schema_order).alias("reordered"),
         (known & (F.size(missing) == 0) & (F.size(extra) == 0)).alias("matches"),
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
     """Data lines with their fields and their file's header and target table."""
-    h = headers(lines)
-    body = lines.where(F.col("line_no") > 1).select(*FILE_KEY, "line_no", "line",
+    h = headers(lines, key)
+    body = lines.where(F.col("line_no") > 1).select(*key, "line_no", "line",
                                                     split_fields(F.col("line")).alias("fields"))
-    return body.join(h, FILE_KEY, "inner")
+    return body.join(h, key, "inner")
 
 
 def _field_of(column: str) -> Column:
@@ -169,16 +169,16 @@ def typed_value(value: Column, dtype: T.DataType) -> Column:
     return value
 
 
-def type_violations(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def type_violations(lines: DataFrame, parsed: DataFrame | None = None, key: list[str] = FILE_KEY) -> DataFrame:
     """Every field that cannot be stored in its bronze column, with its line.
 
     A line with more fields than its header is one violation with a NULL
     column name and the whole line as value. Fields under names that are not
     schema columns are not checked; NA tokens are NULL and always fit.
     """
-    d = (parsed if parsed is not None else data_lines(lines)).where(F.col("target_table").isNotNull())
+    d = (parsed if parsed is not None else data_lines(lines, key)).where(F.col("target_table").isNotNull())
     too_long = d.where(F.size("fields") > F.size("header")).select(
-        *FILE_KEY, "line_no", F.lit(None).cast("string").alias("column_name"), F.col("line").alias("value"))
+        *key, "line_no", F.lit(None).cast("string").alias("column_name"), F.col("line").alias("value"))
     parts = [too_long]
     ok = d.where(F.size("fields") <= F.size("header"))
     for table, schema in BRONZE_SCHEMAS.items():
@@ -188,42 +188,102 @@ def type_violations(lines: DataFrame, parsed: DataFrame | None = None) -> DataFr
                      fits(_field_of(f.name), f.name, f.dataType).alias("ok"))
             for f in schema.fields
         ])
-        bad = rows.select(*FILE_KEY, "line_no", F.explode(checks).alias("c")).where(
+        bad = rows.select(*key, "line_no", F.explode(checks).alias("c")).where(
             F.col("c.value").isNotNull() & ~is_na(F.col("c.value")) & ~F.col("c.ok"))
-        parts.append(bad.select(*FILE_KEY, "line_no", "c.column_name", "c.value"))
+        parts.append(bad.select(*key, "line_no", "c.column_name", "c.value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def typed_rows(lines: DataFrame, table: str, parsed: DataFrame | None = None) -> DataFrame:
+def typed_rows(lines: DataFrame, table: str, parsed: DataFrame | None = None, key: list[str] = FILE_KEY) -> DataFrame:
     """Data lines of files routed to ``table`` as typed bronze rows, plus the file key.
 
     Columns are matched by header name, so their order in the file does not
     matter; a column missing from the header is NULL and NA tokens are NULL.
     """
     schema = BRONZE_SCHEMAS[table]
-    d = (parsed if parsed is not None else data_lines(lines)).where(F.col("target_table") == table)
+    d = (parsed if parsed is not None else data_lines(lines, key)).where(F.col("target_table") == table)
     cols = []
     for f in schema.fields:
         raw = _field_of(f.name)
         cols.append(F.when(raw.isNull() | is_na(raw), F.lit(None).cast(f.dataType))
                     .otherwise(typed_value(raw, f.dataType)).alias(f.name))
-    return d.select(*FILE_KEY, "line_no", *cols)
+    return d.select(*key, "line_no", *cols)
 
 
-def file_validity(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def file_validity(lines: DataFrame, parsed: DataFrame | None = None, key: list[str] = FILE_KEY) -> DataFrame:
     """Per landing file: whether it parses cleanly into its bronze table.
 
     A file fails when it has no target table, an unknown header name, a line
-    with more fields than the header, or a value its column cannot store.
+    with more fields than the header, a value its column cannot store, or a
+    quote that is never closed.
     """
-    checked = header_check(lines).select(*FILE_KEY, "target_table", "extra")
-    bad_files = type_violations(lines, parsed).select(*FILE_KEY).distinct().withColumn("_bad", F.lit(True))
-    out = checked.join(bad_files, FILE_KEY, "left")
+    checked = header_check(lines, key).select(*key, "target_table", "extra")
+    bad_files = type_violations(lines, parsed, key).select(*key)
+    if "unclosed" in lines.columns:
+        bad_files = bad_files.union(lines.where("unclosed").select(*key))
+    bad_files = bad_files.distinct().withColumn("_bad", F.lit(True))
+    out = checked.join(bad_files, key, "left")
     valid = F.col("target_table").isNotNull() & (F.size("extra") == 0) & F.col("_bad").isNull()
-    return out.select(*FILE_KEY, valid.alias("valid"))
+    return out.select(*key, valid.alias("valid"))
+
+
+#: Lines whose quotes are scanned by one task.
+SCAN_LINES = 1 << 16
+
+
+def records(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
+    """Whole CSV records, as lines that may hold line breaks, from the lines of files split at every line feed.
+
+    A line belongs to the record before it if an odd number of quotes stand
+    before it in its file. Files are scanned in stretches of lines, however
+    large they are. Each stretch is summed up by what it does to either state
+    of the quotes, and the sums give the state in which each stretch begins.
+
+    The first record with text is number 1; others keep their distance from
+    it. A carriage return that ends a record is removed, and empty records are
+    left out. A file whose last quote is never closed keeps its lines as they
+    are, marked ``unclosed``.
+    """
+    stretch = [*key, "_stretch"]
+    text = F.regexp_replace("line", r"\r\z", "") != ""
+    odd = F.pmod(F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))), F.lit(2)).cast("long")
+    rows = lines.select(*key, "line_no", "line", odd.alias("_odd"), F.floor(F.col("line_no") / SCAN_LINES).alias("_stretch"))
+    order = Window.partitionBy(*stretch).orderBy("line_no")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_inside", F.pmod(F.coalesce(F.sum("_odd").over(earlier), F.lit(0)), F.lit(2)))
+    # The last record of a stretch begins at one line if the stretch begins outside quotes, and at another one if inside.
+    sums = rows.groupBy(*stretch).agg(
+        F.sum("_odd").alias("_odds"), F.min(F.when(text, F.col("line_no"))).alias("_text"),
+        *[F.max(F.when(F.col("_inside") == i, F.col("line_no"))).alias(f"_start{i}") for i in (0, 1)])
+    by_file = Window.partitionBy(*key)
+    before = by_file.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("_begins", F.pmod(F.coalesce(F.sum("_odds").over(before), F.lit(0)), F.lit(2)))
+    start = F.when(F.col("_begins") == 0, F.col("_start0")).otherwise(F.col("_start1"))
+    states = sums.select(
+        *[F.col(c).alias(f"_k_{c}") for c in stretch], "_begins", F.max(start).over(before).alias("_open_since"),
+        F.min("_text").over(by_file).alias("_first"), (F.sum("_odds").over(by_file) % 2 == 1).alias("unclosed"))
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in stretch]
+    rows = rows.join(states, same).where(F.col("_first").isNotNull())
+    begins = F.col("unclosed") | (F.col("_inside") == F.col("_begins"))
+    own_start = F.last(F.when(begins, F.col("line_no")), ignorenulls=True).over(order)
+    rows = rows.withColumn("_record", F.coalesce(own_start, F.col("_open_since")))
+    # Most records are one line, which nothing needs to be joined to.
+    alone = F.col("unclosed") | begins & (F.col("_odd") == 0)
+    number = (F.col("_record") - F.col("_first") + 1).cast("int").alias("line_no")
+    single = rows.where(alone).select(*key, number, "line", "unclosed")
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    joined = rows.where(~alone).groupBy(*key, "_record", "_first").agg(F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("line"))
+    out = single.unionByName(joined.select(*key, number, "line", F.lit(False).alias("unclosed")))
+    return out.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where("line <> ''")
+
+
+def lines_from_content(files: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
+    """Lines of files that are given whole, in a column ``content``, split at every line feed."""
+    lines = files.select(*key, F.posexplode(F.split("content", "\n")).alias("_pos", "line"))
+    return lines.select(*key, (F.col("_pos") + 1).alias("line_no"), "line")
 
 
 def lines_from_text(text: DataFrame) -> DataFrame:
@@ -255,6 +315,6 @@ def lines_from_text(text: DataFrame) -> DataFrame:
 
 
 def read_landing_folder(spark, path: str) -> DataFrame:
-    """CSV files under ``path`` (one folder per source system) as landing lines."""
-    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(path)
+    """CSV files under ``path`` (one folder per source system) as lines, split at every line feed; see :func:`records`."""
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(path, lineSep="\n")
     return lines_from_text(text.select("value", "_metadata"))

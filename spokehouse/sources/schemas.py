@@ -90,6 +90,15 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Whole landing files in the order of their arrival.
+ARRIVAL_SCHEMA = T.StructType([
+    T.StructField("arrival_no", T.LongType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("modified_at", T.TimestampNTZType()),
+    T.StructField("content", T.StringType()),
+])
+
 
 def text_limit(column: str) -> int:
     return TEXT_LENGTH.get(column, TEXT_LENGTH_DEFAULT)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +52,24 @@ def write_json_atomic(spark: SparkSession, path: str, payload: dict) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def write_json_new(spark: SparkSession, path: str, payload: dict) -> bool:
+    """Like :func:`write_json_atomic`, but False, without a change, if ``path`` exists already."""
+    sc = spark.sparkContext
+    fs_package = sc._jvm.org.apache.hadoop.fs
+    tmp = f"{path.rsplit('/', 1)[0]}/.new-{uuid.uuid4().hex}"
+    write_json_atomic(spark, tmp, payload)
+    fs, source = _fs(spark, tmp)
+    context = fs_package.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    try:
+        context.rename(source, fs_package.Path(path), sc._gateway.new_array(fs_package.Options.Rename, 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        fs.delete(source, False)  # the file written above
+        return False
+    return True
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm

@@ -2,9 +2,9 @@
 
 Each build writes its tables into fresh run directories
 ``<root>/<layer>/<table>/run-<id>``; nothing a reader uses is touched while
-the build runs. Publishing a set of tables then writes one small commit file
-per layer naming the current directory of every table in that layer. The
-commit file is written to a temporary name and renamed, so a reader sees
+the build runs. Publishing a set of tables, of one layer or several, then
+writes one small numbered commit file that names the current directory of every
+table. The file is written to a temporary name and renamed, so a reader sees
 either the old set of tables or the new one, never a mix, and a failed build
 leaves the published tables as they were.
 
@@ -68,27 +68,43 @@ class Warehouse:
         return target, self.spark.read.parquet(target)
 
     # -- publication ---------------------------------------------------
-    def _commit_dir(self, layer: str) -> str:
-        return self.path(layer, "_commits")
+    def _last_commit(self) -> tuple[int, dict]:
+        """The number and content of the newest commit."""
+        folder = self.path("_commits")
+        numbers = [int(n[:-5]) for n in storage.list_names(self.spark, folder) if re.fullmatch(r"[0-9]+\.json", n)]
+        if not numbers:
+            return 0, {"layers": {}, "notes": {}}
+        return max(numbers), storage.read_json(self.spark, f"{folder}/{max(numbers):012d}.json")
 
     def current(self, layer: str) -> dict[str, dict]:
         """The published tables of ``layer``: name -> {path, snapshot, run}."""
-        names = sorted(n for n in storage.list_names(self.spark, self._commit_dir(layer)) if n.endswith(".json"))
-        if not names:
-            return {}
-        return storage.read_json(self.spark, f"{self._commit_dir(layer)}/{names[-1]}")["tables"]
+        return self._last_commit()[1]["layers"].get(layer, {})
+
+    def note(self, name: str):
+        """What the newest publication that set this note recorded; None if none did."""
+        return self._last_commit()[1]["notes"].get(name)
+
+    def publish_layers(self, layers: dict[str, dict[str, str]], snapshot: str | None = None, run_id: str | None = None,
+                       notes: dict | None = None) -> None:
+        """Make the staged tables of several layers (layer -> name -> path) current in one step, with ``notes``.
+
+        A commit is written only under a number that no other job has taken.
+        Otherwise it is made anew on top of that job's, so none is lost.
+        """
+        run_id = run_id or new_run_id()
+        while True:
+            number, last = self._last_commit()
+            merged = {layer: dict(tables) for layer, tables in last["layers"].items()}
+            for layer, tables in layers.items():
+                merged.setdefault(layer, {}).update(
+                    {name: {"path": path, "snapshot": snapshot, "run": run_id} for name, path in tables.items()})
+            commit = {"run": run_id, "layers": merged, "notes": last["notes"] | (notes or {})}
+            if storage.write_json_new(self.spark, f"{self.path('_commits')}/{number + 1:012d}.json", commit):
+                return
 
     def publish(self, layer: str, tables: dict[str, str], snapshot: str | None = None, run_id: str | None = None) -> None:
         """Make the staged ``tables`` (name -> path) current in one step."""
-        run_id = run_id or new_run_id()
-        merged = dict(self.current(layer))
-        for name, p in tables.items():
-            merged[name] = {"path": p, "snapshot": snapshot, "run": run_id}
-        storage.write_json_atomic(
-            self.spark,
-            f"{self._commit_dir(layer)}/{new_run_id()}.json",
-            {"layer": layer, "run": run_id, "tables": merged},
-        )
+        self.publish_layers({layer: tables}, snapshot, run_id)
 
     def read(self, layer: str, name: str) -> DataFrame:
         entry = self.current(layer).get(name)

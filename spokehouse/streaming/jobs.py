@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from spokehouse.plans import gold as G
 from spokehouse.plans import silver as S
 from spokehouse.plans.incremental import CustomerStore
-from spokehouse.plans.ingest import REPORT_COLUMNS, BronzeLoader
+from spokehouse.plans.ingest import REPORT_COLUMNS, ArrivalLoader, BronzeLoader
 from spokehouse.plans.layers import WarehouseBuild
 from spokehouse.sources import storage
 from spokehouse.sources.bronze import conform, read_landing, read_ledger, table_path
-from spokehouse.sources.landing import FILE_KEY, lines_from_text
-from spokehouse.sources.schemas import BRONZE_SCHEMAS, LANDING_SCHEMA
+from spokehouse.sources.landing import FILE_KEY, lines_from_text, records
+from spokehouse.sources.schemas import ARRIVAL_SCHEMA, BRONZE_SCHEMAS, LANDING_SCHEMA
 from spokehouse.sources.warehouse import new_run_id
 
 
@@ -173,6 +173,26 @@ def landing_stream_ingest(spark: SparkSession, source_dir: str, max_files: int |
     return loader.load_log().join(files, FILE_KEY, "left_semi").select(*REPORT_COLUMNS)
 
 
+def stream_late_landing_files(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Load whole landing files in the order in which they arrive, whatever their modification times.
+
+    What earlier micro-batches did with each name stands in the load's log, so
+    results don't depend on how arrivals are grouped or on restarts. The source
+    must deliver files in the order of their arrival numbers.
+    """
+    b = WarehouseBuild(spark, source_dir)
+    area = _area(b, "landing_arrivals", "landing_arrivals")
+    loader = ArrivalLoader(spark, f"{area}/bronze")
+    ledger = read_ledger(spark, source_dir).checkpoint(eager=True)
+    src = _source_stream(spark, table_path(source_dir, "landing_arrivals"), ARRIVAL_SCHEMA, max_files)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        loader.load_arrivals(batch, ledger)
+
+    _run(src.writeStream.foreachBatch(load), f"{area}/_checkpoint")
+    return loader.load_log().select(*loader.report_columns)
+
+
 def landing_folder_stream(spark: SparkSession, landing_dir: str, bronze_root: str, checkpoint: str,
                           ledger: DataFrame | None = None, max_files: int | None = None) -> DataFrame:
     """Stream CSV files landing under ``landing_dir`` into bronze, each file name once.
@@ -185,12 +205,12 @@ def landing_folder_stream(spark: SparkSession, landing_dir: str, bronze_root: st
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    text = reader.text(landing_dir).select("value", "_metadata")
+    text = reader.text(landing_dir, lineSep="\n").select("value", "_metadata")
     loader = BronzeLoader(spark, bronze_root)
     known = ledger if ledger is not None else spark.createDataFrame([], "file_name string")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loader.load(lines_from_text(batch), known, loaded_before_status="repeat")
+        loader.load(records(lines_from_text(batch)).checkpoint(eager=True), known, loaded_before_status="repeat")
 
     _run(text.writeStream.foreachBatch(load), checkpoint)
     return loader.load_log().select(*REPORT_COLUMNS)
