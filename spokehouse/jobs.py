@@ -17,7 +17,8 @@ from spokehouse.plans import audits as A
 from spokehouse.plans import gold as G
 from spokehouse.plans import reports as R
 from spokehouse.plans.ingest import BronzeLoader
-from spokehouse.plans.layers import WarehouseBuild
+from spokehouse.plans.catalog import describe, named_tables
+from spokehouse.plans.layers import RepeatedKeys, WarehouseBuild
 from spokehouse.sources import landing as L
 from spokehouse.sources.bronze import read_landing, read_ledger
 from spokehouse.sources.schemas import BRONZE_TABLES
@@ -135,16 +136,22 @@ def quality_report_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unique_key_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report repeated silver keys; publish only the staged tables whose key holds."""
-    b = _build(spark, source_dir)
-    names = ["crm_cust_info", "crm_product_info", "erp_customer_info", "erp_customer_locations", "erp_px_cat"]
-    run_id, paths, frames = b.stage_silver(names)
-    report = b.wh.stage_and_read("reports", "unique_key_gate", b.key_report(frames), run_id)[1]
-    failing = {r["model"] for r in report.where(F.col("repeated_keys") > 0).select("model").collect()}
-    clean = {n: p for n, p in paths.items() if n not in failing}
-    if clean:
-        b.publish("silver", clean, run_id)
-    return report
+    """Run the build that unique keys guard; report repeated keys whether it fails or not."""
+    try:
+        return _build(spark, source_dir).build_guarded()
+    except RepeatedKeys as failure:
+        return failure.report
+
+
+def refresh_from_landing(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Load the new landing files into bronze, rebuild silver from it, and report what changed in each silver table."""
+    return _build(spark, source_dir, as_of).refresh_from_landing()
+
+
+def warehouse_catalog(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Publish bronze, silver and gold as named tables, and describe them column by column as read back."""
+    tables = named_tables(_build(spark, source_dir, as_of))
+    return describe(spark, tables)
 
 
 # -- reports over published gold ------------------------------------------
@@ -348,7 +355,7 @@ def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load landing files not yet in the ledger into the bronze tables, once each."""
     b = _build(spark, source_dir)
     lines, ledger = _landing(spark, source_dir)
-    return BronzeLoader(spark, b.wh.path("bronze_load")).load(lines, ledger)
+    return b.loader().load(lines, ledger)
 
 
 # -- analytics at scale -------------------------------------------------------

@@ -7,43 +7,67 @@ them, and publishes a layer's tables together in one commit.
 
 Published tables remember the source snapshot (file sizes and modification
 times of the bronze tables, plus the reference date) they were built from;
-reports reuse the published gold of the current snapshot instead of
-rebuilding it, as dashboards read a published warehouse.
+reports reuse the published tables of the current snapshot instead of
+rebuilding them, as dashboards read a published warehouse. Where there are
+none, reports build their own and keep them apart from the published ones.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.operators.changes import row_changes
 from spokehouse.operators.quality import key_repeats, run_checks, union_all
 from spokehouse.plans import gold as G
 from spokehouse.plans import silver as S
 from spokehouse.plans.checks import GOLD_CHECKS, SILVER_CHECKS, SILVER_KEYS
+from spokehouse.plans.ingest import BronzeLoader
 from spokehouse.session import ensure_checkpoint_dir
 from spokehouse.sources import storage
-from spokehouse.sources.bronze import Bronze, table_path
+from spokehouse.sources.bronze import Bronze, read_landing, read_ledger, table_path
 from spokehouse.sources.schemas import BRONZE_TABLES
 from spokehouse.sources.warehouse import Warehouse, new_run_id
 
+
+#: Layers of tables that reports built for themselves.
+REPORT_LAYERS = {"silver": "report_silver", "gold": "report_gold"}
+
+
+class RepeatedKeys(Exception):
+    """A guarded build found repeated keys; ``report`` counts them per table."""
+
+    def __init__(self, models: list[str], report: DataFrame):
+        super().__init__(f"repeated keys in {', '.join(models)}")
+        self.report = report
+
+
 class WarehouseBuild:
-    def __init__(self, spark: SparkSession, source_dir: str, as_of=None):
+    """Builds of one source folder; ``loads`` names the landing loads whose rows count as bronze, too."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of=None, loads: list[str] = ()):
         self.spark = spark
         self.source_dir = source_dir
-        self.as_of = as_of
-        self.bronze = Bronze(spark, source_dir)
+        # The session's date, so that the snapshot and the rules for dates agree.
+        self.as_of = as_of if as_of is not None else spark.sql("SELECT current_date()").first()[0]
         self.wh = Warehouse.for_source(spark, source_dir)
+        self.loads = sorted(loads)
+        self.bronze = Bronze(spark, source_dir, self.loader(), self.loads) if loads else Bronze(spark, source_dir)
         ensure_checkpoint_dir(spark, self.wh.path("_checkpoints"))
         self._snapshot: str | None = None
 
+    def loader(self) -> BronzeLoader:
+        """The load of this folder's landing files."""
+        return BronzeLoader(self.spark, self.wh.path("bronze_load"))
+
     # -- snapshot ------------------------------------------------------
     def snapshot(self) -> str:
         if self._snapshot is None:
             files = storage.fingerprint(self.spark, [table_path(self.source_dir, t) for t in BRONZE_TABLES])
-            as_of = str(self.as_of) if self.as_of is not None else dt.date.today().isoformat()
-            self._snapshot = f"{files}@{as_of}"
+            loads = f"+{hashlib.sha256(' '.join(self.loads).encode()).hexdigest()[:20]}" if self.loads else ""
+            self._snapshot = f"{files}{loads}@{self.as_of}"
         return self._snapshot
 
     # -- silver --------------------------------------------------------
@@ -51,17 +75,17 @@ class WarehouseBuild:
         """The silver model ``name`` as a lazy DataFrame over bronze."""
         b = self.bronze
         if name == "crm_cust_info":
-            return S.silver_customers(b.crm_cust_info)
+            return S.silver_customers(b.table("crm_cust_info"))
         if name == "crm_product_info":
-            return S.silver_products(b.crm_prd_info)
+            return S.silver_products(b.table("crm_prd_info"))
         if name == "crm_sales_details":
             return S.silver_sales(b.table("crm_sales_details"), strict)
         if name == "erp_customer_info":
-            return S.silver_erp_customers(b.erp_cust_az12, self.as_of)
+            return S.silver_erp_customers(b.table("erp_cust_az12"), self.as_of)
         if name == "erp_customer_locations":
-            return S.silver_erp_locations(b.erp_loc_a101)
+            return S.silver_erp_locations(b.table("erp_loc_a101"))
         if name == "erp_px_cat":
-            return S.silver_erp_categories(b.erp_px_cat_g1v2)
+            return S.silver_erp_categories(b.table("erp_px_cat_g1v2"))
         raise KeyError(name)
 
     def stage_silver(self, names=S.SILVER_TABLES, run_id: str | None = None) -> tuple[str, dict[str, str], dict[str, DataFrame]]:
@@ -81,27 +105,58 @@ class WarehouseBuild:
         self.publish("silver", paths, run_id)
         return frames
 
-    def silver(self, names=S.SILVER_TABLES) -> dict[str, DataFrame]:
-        """Published silver of the current snapshot, built when missing."""
-        names = list(names)
-        cached = self.wh.published_for("silver", names, self.snapshot())
-        return cached if cached is not None else self.build_silver(names)
+    def _built(self, layer: str, names) -> dict[str, DataFrame] | None:
+        """Tables of the current snapshot, published or built by a report before."""
+        for place in (layer, REPORT_LAYERS[layer]):
+            tables = self.wh.published_for(place, list(names), self.snapshot())
+            if tables is not None:
+                return tables
+        return None
+
+    def silver(self) -> dict[str, DataFrame]:
+        """Silver of the current snapshot. What is missing is built for reports; the published tables stay."""
+        tables = self._built("silver", S.SILVER_TABLES)
+        if tables is None:
+            run_id, paths, tables = self.stage_silver()
+            self.publish(REPORT_LAYERS["silver"], paths, run_id)
+        return tables
+
+    def build_guarded(self, names=tuple(SILVER_KEYS)) -> DataFrame:
+        """Rebuild silver tables with unique keys and publish them; returns the key report.
+
+        If any key repeats, the tables without repeats are published, the
+        others stay as they were, and :class:`RepeatedKeys` is raised.
+        """
+        run_id, paths, frames = self.stage_silver(names)
+        report = self.wh.stage_and_read("reports", "unique_keys", self.key_report(frames), run_id)[1]
+        failing = sorted(r["model"] for r in report.where("repeated_keys > 0").select("model").collect())
+        clean = {n: p for n, p in paths.items() if n not in failing}
+        if clean:
+            self.publish("silver", clean, run_id)
+        if failing:
+            raise RepeatedKeys(failing, report)
+        return report
 
     # -- gold ----------------------------------------------------------
+    @staticmethod
+    def gold_model(name: str, silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:
+        """The gold model ``name``; the fact also needs the dimensions in ``gold``."""
+        if name == "dim_customers":
+            return G.dim_customers(silver["crm_cust_info"], silver["erp_customer_info"], silver["erp_customer_locations"])
+        if name == "dim_products":
+            return G.dim_products(silver["crm_product_info"], silver["erp_px_cat"])
+        if name == "dim_dates":
+            return G.dim_dates(silver["crm_sales_details"])
+        if name == "fact_sales":
+            return G.fact_sales(silver["crm_sales_details"], gold["dim_customers"], gold["dim_products"])
+        raise KeyError(name)
+
     def stage_gold(self, silver: dict[str, DataFrame], run_id: str | None = None) -> tuple[str, dict[str, str], dict[str, DataFrame]]:
         """Write the four gold tables into a fresh run, dimensions first."""
         run_id = run_id or new_run_id()
         paths, frames = {}, {}
-
-        def stage(name, df):
-            paths[name], frames[name] = self.wh.stage_and_read("gold", name, df, run_id)
-
-        stage("dim_customers", G.dim_customers(
-            silver["crm_cust_info"], silver["erp_customer_info"], silver["erp_customer_locations"]))
-        stage("dim_products", G.dim_products(silver["crm_product_info"], silver["erp_px_cat"]))
-        stage("dim_dates", G.dim_dates(silver["crm_sales_details"]))
-        stage("fact_sales", G.fact_sales(
-            silver["crm_sales_details"], frames["dim_customers"], frames["dim_products"]))
+        for name in G.GOLD_TABLES:
+            paths[name], frames[name] = self.wh.stage_and_read("gold", name, self.gold_model(name, silver, frames), run_id)
         return run_id, paths, frames
 
     def build_gold(self) -> dict[str, DataFrame]:
@@ -115,7 +170,7 @@ class WarehouseBuild:
         Dimensions already published for this snapshot are reused; otherwise
         the whole star schema is rebuilt and published together.
         """
-        dims = self.wh.published_for("gold", ["dim_customers", "dim_products", "dim_dates"], self.snapshot())
+        dims = self._built("gold", ["dim_customers", "dim_products", "dim_dates"])
         if dims is None:
             return self.build_gold()["fact_sales"]
         run_id = new_run_id()
@@ -125,9 +180,12 @@ class WarehouseBuild:
         return out
 
     def gold(self) -> dict[str, DataFrame]:
-        """Published gold of the current snapshot, built when missing."""
-        cached = self.wh.published_for("gold", list(G.GOLD_TABLES), self.snapshot())
-        return cached if cached is not None else self.build_gold()
+        """Gold of the current snapshot. What is missing is built for reports; the published tables stay."""
+        tables = self._built("gold", G.GOLD_TABLES)
+        if tables is None:
+            run_id, paths, tables = self.stage_gold(self.silver())
+            self.publish(REPORT_LAYERS["gold"], paths, run_id)
+        return tables
 
     # -- checks --------------------------------------------------------
     @staticmethod
@@ -140,7 +198,7 @@ class WarehouseBuild:
 
     @staticmethod
     def key_report(silver: dict[str, DataFrame]) -> DataFrame:
-        return union_all([key_repeats(m, silver[m], k) for m, k in SILVER_KEYS.items()])
+        return union_all([key_repeats(m, silver[m], k) for m, k in SILVER_KEYS.items() if m in silver])
 
     # -- whole refresh -------------------------------------------------
     def refresh(self, gate: bool = True) -> DataFrame:
@@ -163,9 +221,8 @@ class WarehouseBuild:
         failing = silver_rows.where(F.col("failures") > 0).count()
         if gate and failing:
             reasons.append(f"{failing} silver checks fail")
-        self.publish("silver", paths, run_id)
-        if not reasons:
-            self.publish("gold", gold_paths, run_id)
+        layers = {"silver": paths} if reasons else {"silver": paths, "gold": gold_paths}
+        self.wh.publish_layers(layers, self.snapshot(), run_id)
         storage.write_json_atomic(self.spark, f"{self._outcomes()}/{run_id}.json", {"gold_published": not reasons, "reasons": reasons})
         return silver_rows.unionByName(gold_rows)
 
@@ -176,3 +233,24 @@ class WarehouseBuild:
         """Whether the newest refresh published gold, and the reasons if it didn't."""
         names = sorted(n for n in storage.list_names(self.spark, self._outcomes()) if n.endswith(".json"))
         return storage.read_json(self.spark, f"{self._outcomes()}/{names[-1]}") if names else None
+
+    # -- new landing files ----------------------------------------------
+    def refresh_from_landing(self) -> DataFrame:
+        """Load the new landing files, rebuild silver from bronze with them, and count what changed in each table.
+
+        The changes are those since the last such refresh, or since bronze as
+        given. Which loads the published silver holds is recorded in the same
+        step that publishes it, so the rows of a refresh that stopped midway
+        show up as changes in the next one.
+        """
+        loader = self.loader()
+        loader.load(read_landing(self.spark, self.source_dir), read_ledger(self.spark, self.source_dir))
+        known = set(loader.batches())
+        earlier = WarehouseBuild(self.spark, self.source_dir, self.as_of, [b for b in self.wh.note("silver_loads") or [] if b in known])
+        now = WarehouseBuild(self.spark, self.source_dir, self.as_of, sorted(known))
+        before = earlier._built("silver", S.SILVER_TABLES) or {n: earlier.silver_model(n) for n in S.SILVER_TABLES}
+        run_id, paths, after = now.stage_silver()
+        changes = union_all([row_changes(before[n], after[n]).select(F.lit(n).alias("model"), "*") for n in S.SILVER_TABLES])
+        changes = self.wh.stage_and_read("reports", "silver_changes", changes, run_id)[1]
+        self.wh.publish_layers({"silver": paths}, now.snapshot(), run_id, {"silver_loads": now.loads})
+        return changes

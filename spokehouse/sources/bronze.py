@@ -51,16 +51,22 @@ def read_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 class Bronze:
-    """The six bronze tables of one source folder, read lazily."""
+    """The six bronze tables of one source folder, read lazily.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    With a ``loader``, the rows of its batches ``loads`` are part of them.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, loader=None, loads: list[str] = ()):
         self.spark = spark
         self.source_dir = source_dir
+        self.loader = loader
+        self.loads = loads
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in BRONZE_SCHEMAS:
-            return read_bronze(self.spark, self.source_dir, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_bronze(self.spark, self.source_dir, name)
+        given = read_bronze(self.spark, self.source_dir, name)
+        return given.unionByName(self.loader.table(name, self.loads)) if self.loader else given
