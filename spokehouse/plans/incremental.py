@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.merge import BUCKET, KeyedTable, bucket_of
+from spokehouse.operators.merge import KeyedTable
 from spokehouse.plans import gold as G
 from spokehouse.plans import silver as S
 from spokehouse.sources import storage
@@ -23,14 +23,18 @@ class CustomerStore:
     raw values), and silver customers are those records cleaned.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.records = KeyedTable(spark, f"{root}/records", "cst_id", S.latest_customer_records, buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self.records = KeyedTable(spark, f"{root}/records", "cst_id")
 
     def build(self, records: DataFrame) -> None:
-        self.records.replace(records)
+        self.records.replace(S.latest_customer_records(records))
 
     def upsert(self, batch: DataFrame) -> None:
-        self.records.merge(batch)
+        """Merge a batch into the store; the first one makes it."""
+        if not self.records.exists():
+            return self.build(batch)
+        batch = S.latest_customer_records(batch).checkpoint(eager=True)
+        self.records.change(batch.select("cst_id"), lambda stored: S.latest_customer_records(stored.unionByName(batch)))
 
     def silver(self) -> DataFrame:
         return S.clean_customer_columns(self.records.read())
@@ -39,50 +43,55 @@ class CustomerStore:
 class ProductStore:
     """Silver products kept current by upserting product versions by version id.
 
-    After the version records are merged, validity end dates are recomputed
-    for every full product key that gained or changed a version, including
-    the key a changed version moved away from; rows of other keys stay.
+    ``records`` has the winning bronze record per id, ``silver`` the cleaned
+    ones by full product key, so that the end dates of a key's versions can be
+    derived anew from one bucket. A version may move to another key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.records = KeyedTable(spark, f"{root}/records", "prd_id", S.latest_product_records, buckets)
-        self.silver_path = f"{root}/silver"
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, root: str):
+        self.records = KeyedTable(spark, f"{root}/records", "prd_id")
+        self.products = KeyedTable(spark, f"{root}/silver", "prd_key")
+
+    @staticmethod
+    def _dated(rows: DataFrame) -> DataFrame:
+        """Cleaned product rows with end dates, which keep their full key."""
+        return S.with_validity(rows.drop("end_date").withColumn("_prd_key", F.col("prd_key")))
 
-    def _silver_rows(self, records: DataFrame) -> DataFrame:
-        rows = S.clean_product_columns(records)
-        keep_key = rows.withColumn("prd_key", F.col("_prd_key"))
-        return S.with_validity(keep_key).withColumn(BUCKET, bucket_of("prd_key", self.buckets))
+    @staticmethod
+    def _cleaned(records: DataFrame) -> DataFrame:
+        return S.clean_product_columns(records).withColumnRenamed("_prd_key", "prd_key")
 
     def build(self, records: DataFrame) -> None:
+        records = S.latest_product_records(records).checkpoint(eager=True)
+        self.products.replace(self._dated(self._cleaned(records)))
         self.records.replace(records)
-        rows = self._silver_rows(self.records.read())
-        rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.silver_path)
 
     def upsert(self, batch: DataFrame) -> None:
-        batch = batch.checkpoint(eager=True)
-        ids = batch.where(F.col("prd_id").isNotNull()).select("prd_id").distinct()
-        before = self.records.read().join(ids, "prd_id", "left_semi").select("prd_key")
-        affected = batch.where(F.col("prd_id").isNotNull()).select("prd_key").unionByName(before).distinct()
-        affected = affected.checkpoint(eager=True)
-        self.records.merge(batch)
-        key_match = F.col("prd_key").eqNullSafe(F.col("_k"))
-        aff = affected.select(F.col("prd_key").alias("_k"))
-        fresh = self._silver_rows(
-            self.records.read().join(aff, F.col("prd_key").eqNullSafe(F.col("_k")), "left_semi"))
-        touched = fresh.select(BUCKET).union(
-            affected.select(bucket_of("prd_key", self.buckets).alias(BUCKET))).distinct()
-        stored = self.spark.read.parquet(self.silver_path).join(touched, BUCKET, "left_semi")
-        kept = stored.join(aff, key_match, "left_anti")
-        merged = kept.unionByName(fresh.select(*stored.columns)).repartition(BUCKET).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.silver_path))
+        """Merge a batch into the store; the first one makes it.
+
+        Products change before the records do. A merge that stops in between
+        and runs again thus still finds the keys that versions move away from.
+        """
+        if not self.records.exists():
+            return self.build(batch)
+        batch = S.latest_product_records(batch).checkpoint(eager=True)
+        ids = batch.select("prd_id")
+        stored = self.records.read().join(ids, "prd_id", "left_semi").checkpoint(eager=True)
+        winners = S.latest_product_records(stored.unionByName(batch)).checkpoint(eager=True)
+        keys = stored.select("prd_key").union(winners.select("prd_key")).distinct()
+        fresh = self._cleaned(winners)
+
+        def changed(rows: DataFrame) -> DataFrame:
+            others = rows.drop("end_date").join(ids, F.col("product_id") == F.col("prd_id"), "left_anti")
+            return self._dated(others.unionByName(fresh))
+
+        self.products.change(keys, changed)
+        self.records.change(ids, lambda rows: rows.join(ids, "prd_id", "left_anti").unionByName(winners))
 
     def silver(self) -> DataFrame:
         cols = ["product_id", "category_id", "prd_key_id", "product_name", "product_cost", "product_line",
                 "start_date", "end_date"]
-        return self.spark.read.parquet(self.silver_path).select(*cols)
+        return self.products.read().select(*cols)
 
 
 class IncrementalFact:

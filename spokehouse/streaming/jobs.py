@@ -79,17 +79,18 @@ def _area(b: WarehouseBuild, name: str, table: str) -> str:
 
 
 def stream_silver_sales(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """Clean sales lines as they arrive, appending to the silver sales table."""
+    """Clean sales lines as they arrive, appending to the silver sales table, which is published."""
     b = WarehouseBuild(spark, source_dir)
     area = _area(b, "silver_sales", "crm_sales_details")
     src = _source_stream(spark, table_path(source_dir, "crm_sales_details"), BRONZE_SCHEMAS["crm_sales_details"],
                          max_files)
     _run(S.silver_sales(src).writeStream.format("parquet").option("path", f"{area}/table"), f"{area}/_checkpoint")
+    b.publish("silver", {"crm_sales_details": f"{area}/table"}, new_run_id())
     return spark.read.parquet(f"{area}/table")
 
 
 def fact_sales_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """Key streaming sales lines against gold dimensions built once."""
+    """Key streaming sales lines against gold dimensions built once; the fact table that they are appended to is published."""
     b = WarehouseBuild(spark, source_dir)
     gold = b.gold()
     area = _area(b, "fact_sales", "crm_sales_details")
@@ -97,6 +98,7 @@ def fact_sales_stream(spark: SparkSession, source_dir: str, max_files: int | Non
                          max_files)
     fact = G.fact_sales(S.silver_sales(src), gold["dim_customers"], gold["dim_products"])
     _run(fact.writeStream.format("parquet").option("path", f"{area}/table"), f"{area}/_checkpoint")
+    b.publish("gold", {"fact_sales": f"{area}/table"}, new_run_id())
     return spark.read.parquet(f"{area}/table")
 
 
@@ -147,7 +149,10 @@ def customer_stream_upsert(spark: SparkSession, source_dir: str, max_files: int
         store.upsert(batch)
 
     _run(src.writeStream.foreachBatch(merge), f"{area}/_checkpoint")
-    return store.silver()
+    run_id = new_run_id()
+    path, customers = b.wh.stage_and_read("silver", "crm_cust_info", store.silver(), run_id)
+    b.publish("silver", {"crm_cust_info": path}, run_id)
+    return customers
 
 
 def landing_stream_ingest(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
