@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.plans import analytics as AN
 from spokehouse.plans import audits as A
+from spokehouse.plans import dashboard as D
 from spokehouse.plans import gold as G
 from spokehouse.plans import reports as R
 from spokehouse.plans.ingest import BronzeLoader
@@ -250,6 +251,22 @@ def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.monthly_active_customers(_gold(spark, source_dir))
 
 
+def dashboard_cube(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Sales by order year, country, age band and category, with all subtotals."""
+    return D.dashboard_cube(_gold(spark, source_dir), as_of)
+
+
+def sales_summary_by_year_range(spark: SparkSession, source_dir: str, first_year: int = 2010, last_year: int = 2014) -> DataFrame:
+    """The headline figures of a range of order years."""
+    return D.sales_summary_by_year_range(_gold(spark, source_dir), first_year, last_year)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What leads from the source system's sales total to reported revenue, per order year."""
+    b = _build(spark, source_dir)
+    return D.revenue_reconciliation(b.bronze.table("crm_sales_details"), b.gold())
+
+
 # -- audits -----------------------------------------------------------------
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,14 +28,32 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFram
     )
 
 
-def next_start_minus_one(key: str, start: str, tie: str) -> Column:
-    """End of validity: the next version's start minus one day, per ``key``.
+def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` in ranges of ``order``, numbered by ``_range``; saved, so that every later pass sees the same ranges."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def end_before_next(df: DataFrame, key: str, start: str, tie: str, name: str) -> DataFrame:
+    """Add ``name``, the end of validity: the next version's start minus one day, per ``key``.
 
     Versions are ordered by start ascending with NULL last, then ``tie``.
     The last version, and one followed by a NULL start, stay open (NULL).
+
+    Rows are sorted in ranges that may cut through a key, so a key with any
+    number of versions spreads over several tasks. The last row of a range
+    takes its successor from the first row of the next one.
     """
-    w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_last(), F.col(tie).asc_nulls_last())
-    return F.date_sub(F.lead(F.col(start)).over(w), 1)
+    order = [F.col(key).asc(), F.col(start).asc_nulls_last(), F.col(tie).asc_nulls_last()]
+    w = Window.partitionBy("_range").orderBy(*order)
+    following = F.lead(F.struct(F.col(key).alias("k"), F.col(start).alias("s"))).over(w)
+    rows = _ranged(df, order).withColumns({"_next": following, "_place": F.row_number().over(w)})
+    # One row per range.
+    firsts = rows.where("_place = 1").select("_range", F.struct(F.col(key).alias("k"), F.col(start).alias("s")).alias("_first"))
+    carried = firsts.select("_range", F.lead("_first").over(Window.orderBy("_range")).alias("_carried"))
+    rows = rows.join(F.broadcast(carried), "_range").withColumn("_next", F.coalesce("_next", "_carried"))
+    end = F.when(F.col("_next.k").eqNullSafe(F.col(key)), F.date_sub("_next.s", 1))
+    return rows.withColumn(name, end).drop("_range", "_next", "_place", "_carried")
 
 
 def dense_keys(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
@@ -47,11 +65,8 @@ def dense_keys(df: DataFrame, order: Sequence[Column], name: str, partitions: in
     spread over all tasks whatever the table's size. The ranged input is
     checkpointed so both passes see the same partitioning.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [col_of(c) for c in order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_range", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = _ranged(df, sort_cols, partitions)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*sort_cols))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import cleanse as C
 from spokehouse.functions.calendar import as_of_date
-from spokehouse.operators.windows import latest_per_key, next_start_minus_one
+from spokehouse.operators.windows import end_before_next, latest_per_key
 
 # Silver table names of the models, in build order.
 SILVER_TABLES = (
@@ -78,7 +78,7 @@ def clean_product_columns(df: DataFrame) -> DataFrame:
 
 def with_validity(df: DataFrame) -> DataFrame:
     """Add end_date per full product key from the next version's start."""
-    return df.withColumn("end_date", next_start_minus_one("_prd_key", "start_date", "product_id")).drop("_prd_key")
+    return end_before_next(df, "_prd_key", "start_date", "product_id", "end_date").drop("_prd_key")
 
 
 def silver_products(crm_prd_info: DataFrame) -> DataFrame:
