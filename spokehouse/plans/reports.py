@@ -309,7 +309,7 @@ def customer_rfm_scores(gold: Gold, as_of=None) -> DataFrame:
         per = attach_totals(per, per.agg(F.date_add(F.max("_last"), 1).alias("_ref")))
     else:
         per = per.withColumn("_ref", as_of_date(as_of))
-    per = per.withColumn("recency_days", F.datediff("_ref", "_last").cast("int")).drop("_ref", "_last")
+    per = per.withColumn("recency_days", F.datediff("_ref", "_last").cast("int")).drop("_ref", "_last").checkpoint(eager=True)
     per = attach_totals(per, per.agg(F.count(F.lit(1)).alias("_n")))
 
     def score(df, order, name):
