@@ -6,7 +6,7 @@ certain; the fraction is settled by pivotal rounding: two documents exchange
 probability, weighted by their words, until one of them is settled as in or
 out, and the other carries the rest on to the next. Documents are settled in
 small groups, whose single remainders meet in groups of the next level, up to
-one remainder a source. So a source's total misses its target by less than one
+one remainder a source. So a source's total misses its target by at most half a
 document, and no group grows with the data.
 """
 
@@ -99,8 +99,8 @@ def copies(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats:
         if left <= 1:
             break
         left = -(-left // GROUP)
-    last = F.pmod(F.xxhash64("unit", F.lit(SEED)), F.lit(1 << 52)) / float(1 << 52) < F.col("p")
-    extras.append(open_.select("unit", last.cast("int").alias("extra")))
+    # The last remainder of a source goes to the nearer end: no other document could make up for it.
+    extras.append(open_.select("unit", (F.col("p") >= 0.5).cast("int").alias("extra")))
     extra = reduce(DataFrame.unionAll, extras)
     total = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long")
     return units.join(extra, "unit", "left").select("unit", "source", "source_size", "target", total.alias("copies"))
