@@ -23,23 +23,35 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text never belongs to an article.
-ASIDE = frozenset("aside button footer form head iframe nav noscript script select style svg template textarea title".split())
-#: Classes, ids and roles of elements whose text doesn't either, unless they are an article or hold one.
+ASIDE = frozenset("aside button footer head iframe nav noscript script select style svg template textarea title".split())
+#: What a page's head may hold; any other element begins the body.
+HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
+#: Classes, ids and roles of elements whose text doesn't belong to it either, unless they are an article or hold one. Forms are treated alike.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus footer menu nav navbar "
     "navigation newsletter notice notices popup promo related search share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Names that count as the first or last part of a longer one, too, such as comment-list or main-menu.
+PARTS = ASIDE_NAMES - {"search"}
+#: First parts of names that say what a box has or lacks, not what it is.
+ABOUT = frozenset("has hide is no not show with without".split())
 REGIONS = frozenset("article main".split())
 #: From so many characters a tag on, in a line and around it, a line is running text even if the page has much longer ones.
 RUNNING, AROUND = np.log1p(12), np.log1p(8)
 KERNEL = np.exp(-(np.arange(-2, 3) ** 2) / 2)
 
 
+def _is_aside(name: str) -> bool:
+    parts = re.split("[-_]+", name)
+    return name in ASIDE_NAMES or parts[0] not in ABOUT and not PARTS.isdisjoint((parts[0], parts[-1]))
+
+
 class _Lines(HTMLParser):
     """Collects (text, tags, part) of each block; a part is the article or else the innermost box around the block.
 
     ``around`` has the part around each part, and ``regions`` those that are marked as the page's main content.
-    Elements with names of asides are counted; ``holders`` are those around an article, and those in ``kept`` are read.
+    Forms and elements with names of asides are counted; ``holders`` are those around an article, and those in ``kept`` are read.
+    ``left_out`` has the number of characters that were left out because of each one.
     """
 
     def __init__(self, kept: frozenset[int] = frozenset()) -> None:
@@ -49,6 +61,7 @@ class _Lines(HTMLParser):
         self.kept = kept
         self.holders: set[int] = set()
         self.named = 0
+        self.left_out: dict[int, int] = {}
         self.words: list[str] = []
         self.tags = 0
         self.around = [0]
@@ -67,6 +80,8 @@ class _Lines(HTMLParser):
         elif tag in ("br", "td", "th"):
             self.words.append(" ")
         self.tags += 1
+        if tag not in HEAD and any(name == "head" for name, *_ in self.open):
+            del self.open[[name for name, *_ in self.open].index("head") :]  # its end may be omitted
         if tag in VOID:
             return
         if self.open and tag == self.open[-1][0] and tag in ("p", "li", "tr", "option"):
@@ -76,7 +91,7 @@ class _Lines(HTMLParser):
         number = 0
         if tag in REGIONS:
             self.holders.update(n for *_, n in self.open if n)
-        elif tag not in ("html", "body") and (not ASIDE_NAMES.isdisjoint(names) or "header" in names and not fixed):
+        elif tag == "form" or tag not in ("html", "body") and (any(map(_is_aside, names)) or "header" in names and not fixed):
             self.named = number = self.named + 1
         # An article's own header holds its title.
         aside = aside or tag in ASIDE or tag == "header" and not fixed or number > 0 and number not in self.kept
@@ -106,6 +121,9 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][3]):
             self.words.append(data)
+        elif not any(tag in ASIDE for tag, *_ in self.open):
+            outermost = next((n for *_, n in self.open if n and n not in self.kept), 0)
+            self.left_out[outermost] = self.left_out.get(outermost, 0) + len(data.strip())
 
 
 def _threshold(ratios: np.ndarray) -> float:
@@ -132,6 +150,9 @@ def main_text(html: str | None) -> str:
     parser = _parsed(html or "")
     if parser.holders:  # known only once the article inside has been seen
         parser = _parsed(html, frozenset(parser.holders))
+    elif any(parser.left_out.values()) and not parser.lines:
+        # A form or a box with such a name that holds the whole page holds the article, too.
+        parser = _parsed(html, frozenset([max(parser.left_out, key=parser.left_out.get)]))
     lines = parser.lines
     if not lines:
         return ""

@@ -50,6 +50,28 @@ def test_names_exclude_neither_articles_nor_the_boxes_around_them():
         assert text.count("A long paragraph") == 3 and "menu" not in text
 
 
+def test_pages_without_optional_ends_and_in_forms():
+    part = "<p>A long paragraph with some running text in it, and a second sentence.</p>" * 3
+    inner = f"<article>{part}</article>"
+    for page in (
+        f"<html><head><title>T</title><meta charset=utf-8><body>{inner}",
+        f"<head><title>T</title>{inner}",
+        f"<body><form action=x>{inner}<input name=q><button>Go</button></form>",
+        f"<body><form action=x><div>{part}</div><select><option>One</select></form></body>",
+    ):
+        text = extraction.main_text(page)
+        assert text.count("A long paragraph") == 3 and not {"T", "Go", "One"} & set(text.split())
+
+
+def test_comments_and_notices_under_longer_names_are_left_out():
+    part = "<p>A long paragraph with some running text in it, and a second sentence.</p>" * 3
+    other = "<p>Words of somebody else, which are also long enough to be a sentence.</p>" * 2
+    for name in ("comment-section", "comment-list", "cookie-consent", "user-comments", "newsletter_signup"):
+        for page in (f"<article>{part}<div class='{name}'>{other}</div></article>", f"<div id=text>{part}</div><div class='{name}'>{other}</div>"):
+            text = extraction.main_text(f"<body>{page}</body>")
+            assert text.count("A long paragraph") == 3 and "somebody" not in text, (name, page)
+
+
 def test_archived_pages_come_back(spark, scratch_dir):
     html = ["<p>é\r\n\r\nWARC/1.1\r\n", "same", None, "same", "", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
