@@ -62,7 +62,7 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the web archive holds of each page, as read back from the archive files."""
     pages = table(spark, source_dir, "pages")
-    found = warc.archived(pages, shared_folder(pages))
+    found = warc.archived(pages, shared_folder(pages), payloads=False)
     field = lambda name: F.regexp_extract(F.col("metadata.payload").cast("string"), rf"(?m)^{name}: (-?[0-9]+)", 1)
     number = lambda name: F.nullif(field(name), F.lit("")).cast("long")
     return found.select(

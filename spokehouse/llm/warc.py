@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from spokehouse.llm.common import saved
+from spokehouse.llm.common import written
 
 #: Payloads of fewer bytes are always stored, as a revisit record would save nothing.
 MIN_REVISIT_BYTES = 0
@@ -52,11 +52,13 @@ def write(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BY
     """
     rows = pages.select("page_id", F.regexp_replace("url", r"\s", "%20").alias("url"), F.coalesce("html", F.lit("")).alias("payload"))
     rows = rows.withColumns({"digest": payload_digest("payload"), "n": F.octet_length("payload"), "id": F.monotonically_increasing_id()})
-    # The narrow columns are computed once, so that both uses see the same ids.
-    keys = saved(rows.select("id", "page_id", "digest", "n"))
+    # Rows are written once, so that both uses see the same ids.
+    rows = written(rows)
+    keys = rows.select("id", "page_id", "digest", "n")
     first = keys.where(F.col("n") >= min_revisit_bytes).groupBy("digest").agg(F.min(F.struct(F.col("page_id").isNull(), "page_id", "id")).alias("first"))
     revisits = keys.join(first, "digest").where("n >= 0 AND id <> first.id").select("id", F.col("first.id").alias("of"), F.col("first.page_id").alias("of_page"))
-    rows = rows.join(revisits, "id", "left")
+    # As a file of known size, a short list of revisits goes to the payloads instead of the other way round.
+    rows = rows.join(written(revisits), "id", "left")
 
     urn = lambda part, number: F.concat(F.lit(f"<urn:capture:{part}:"), number.cast("string"), F.lit(">"))
     request, main, again = urn("request", F.col("id")), urn("response", F.col("id")), F.col("of").isNotNull()
@@ -97,11 +99,12 @@ def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, data[end + 4 : at]
 
 
-def read(spark: SparkSession, folder: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row for each capture in the archives of a folder: ``request``, ``response`` and ``metadata``, each with its fields.
 
     A capture without one of them has null there. A response's ``payload_bytes`` and ``digest`` are those of the payload
-    that was read, whatever its headers say. Files are read whole, so they should hold some ten megabytes each.
+    that was read, whatever its headers say. Without ``payloads``, those of responses are measured and then left out, so
+    that they needn't be shuffled. Files are read whole, so they should hold some ten megabytes each.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,6 +121,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                     if headers.get("warc-type") == "response":
                         # A revisit has only its headers to tell; here they may differ from what is left of the payload.
                         n, headers["warc-payload-digest"] = len(payload), "sha1:" + _digest(payload)
+                        payload = payload if payloads else None
                     rows.append([*map(headers.get, names), n, payload])
                 yield pd.DataFrame(rows, columns=["type", "record_id", "concurrent_to", "url", "digest", "refers_to", "payload_bytes", "payload"])
 
@@ -130,8 +134,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return found.groupBy(capture).agg(part("request").alias("request"), part("response", "revisit").alias("response"), part("metadata").alias("metadata"))
 
 
-def archived(pages: DataFrame, folder: str) -> DataFrame:
+def archived(pages: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """Writes the pages into a new sub-folder of ``folder`` and reads the captures back."""
     path = f"{folder}/warc-{uuid.uuid4().hex}"
     write(pages, path)
-    return read(pages.sparkSession, path)
+    return read(pages.sparkSession, path, payloads)
