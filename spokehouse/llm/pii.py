@@ -44,7 +44,8 @@ ALIKE, NEAR = 6.0, 1.5
 SURE = 0.9
 #: Digits from which a word can be a number of its own, and numbers with equal digits are alike.
 MIN_DIGITS = 7
-ROUNDS = 12
+#: Messages are exchanged until none changes by more than this, or so many times if they never come to rest.
+STILL, MOST_ROUNDS = 1e-3, 1000
 
 
 def _luhn(digits: str) -> bool:
@@ -100,14 +101,17 @@ def _beliefs(unary: np.ndarray, links: np.ndarray, strength: np.ndarray) -> np.n
     back = np.roll(np.arange(len(a)), len(links))
     same = np.exp(np.concatenate([strength, strength]))[:, None]
     messages = np.zeros((len(a), unary.shape[1]))
-    for _ in range(ROUNDS):
+    for _ in range(MOST_ROUNDS):
         total = unary.copy()
         np.add.at(total, b, messages)
         out = total[a] - messages[back]
         out = np.exp(out - out.max(1, keepdims=True))
         # Equal labels weigh exp(strength), others 1.
         out = np.log(out.sum(1, keepdims=True) + (same - 1) * out)
-        messages = (messages + out - out.max(1, keepdims=True)) / 2
+        change = (out - out.max(1, keepdims=True) - messages) / 2
+        messages += change
+        if np.abs(change).max(initial=0) < STILL:
+            break
     np.add.at(unary := unary.copy(), b, messages)
     p = np.exp(unary - unary.max(1, keepdims=True))
     return p / p.sum(1, keepdims=True)
@@ -123,27 +127,36 @@ def _spread(text: str, found: list[tuple[int, int, int]], failed: list[tuple[int
     if (known >= 0).all():
         return []
     own = [text[a:b] for a, b in words]
-    seen: dict[str, int] = {}
+    seen: dict[str, list[int]] = {}
     links, strength = [], []
     for i, word in enumerate(own):
         if i and starts[i] - ends[i - 1] == 1:
             links.append((i - 1, i))
             strength.append(NEAR)
+        # Words that look alike form a tree, so that a label reaches any number of them over few links.
         key = _key(word)
-        if key in seen:
-            links.append((seen[key], i))
+        alike = seen.setdefault(key, [])
+        if alike:
+            links.append((alike[(len(alike) - 1) // 2], i))
             strength.append(ALIKE if len(key) >= 7 or "@" in word else NEAR)
-        seen[key] = i
+        alike.append(i)
     pairs = np.array(links, int).reshape(-1, 2)
     linked = known > 0
-    for _ in range(ROUNDS):
-        linked[pairs[linked[pairs].any(1)]] = True
+    while (half := linked[pairs].any(1) & ~linked[pairs].all(1)).any():
+        linked[pairs[half]] = True
     shapes = np.array([_shape(w) for w in own])
     unary = shapes @ SHAPE_WEIGHTS.T
     unary[:, 0] += NONE
     # Scores and numbered items are shaped like parts of phone numbers, so only a found span can give them a label.
     short = ~linked & (shapes[:, 2] < MIN_DIGITS / 16)
     unary[short, 1:] = np.minimum(unary[short, 1:], unary[short, :1])
+    # A shape that speaks against personal data counts once for all words that look alike: repeating
+    # a word cut short must not outweigh the match that it stands for.
+    against = unary.argmax(1) == 0
+    times = np.ones(len(words))
+    for alike in seen.values():
+        times[alike] = len(alike)
+    unary[against] /= times[against, None]
     unary[known >= 0] = -30
     unary[known >= 0, known[known >= 0]] = 30
     p = _beliefs(unary, pairs, np.array(strength))

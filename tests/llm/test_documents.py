@@ -137,6 +137,14 @@ def test_personal_data_is_found_without_any_pattern_match():
         assert len(pii.find(f"Jo has the address jo.do@mail.example.com here. {plain}")[1]) == 1
 
 
+def test_all_further_mentions_are_found_however_many():
+    # The address and the number are made up for the test.
+    for known, short in (("jo.do@mail.example.com", "jo.do@mail"), ("+1 (528) 555-3401", "555-3401")):
+        for n in (1, 2, 3, 7, 20, 200):
+            text = f"Write to {known} today. " + f"Or to {short} tomorrow. " * n
+            assert len(pii.find(text)[1]) == n + 1, (known, n)
+
+
 def test_operators_take_an_empty_table(documents):
     none = documents(["x"]).limit(0)
     for result in (near_duplicates.near_duplicates(none), repeats.remove_repeats(none), bpe.encode(none), pii.spans(none)):
