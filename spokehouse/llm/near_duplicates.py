@@ -36,6 +36,8 @@ SIMILARITY = (75, 100)
 #: Frequencies are counted for this many classes of hashes, whatever the corpus.
 SLOT_BITS = 20
 BLOCK = 1 << 20
+#: Pairs for each group around a shingle, on average, up to which all of them are compared.
+PAIRS = 8
 
 _random = np.random.default_rng(5)
 _LETTERS = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -151,12 +153,18 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = written(pairs)  # as a file of known size, few pairs go to the texts instead of the other way round
     first = pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
     second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
-    unpacked = lambda packed: (zlib.decompress(t).decode() for t in packed)
+
+    def sets(ids: pd.Series, packed: pd.Series) -> Iterator[np.ndarray]:
+        """The shingles of each text; one that many pairs share is read once."""
+        codes, _ = pd.factorize(ids)
+        distinct = packed[~ids.duplicated()]
+        found = list(shingles(zlib.decompress(t).decode() for t in distinct))
+        return (found[code] for code in codes)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = SIMILARITY
         for batch in batches:
-            both = zip(shingles(unpacked(batch["text_a"])), shingles(unpacked(batch["text_b"])))
+            both = zip(sets(batch["a"], batch["text_a"]), sets(batch["b"], batch["text_b"]))
             common = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in both]
             yield batch.loc[[b * n >= a * (total - n) for n, total in common], ["a", "b"]]
 
@@ -181,14 +189,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = written(_sets(documents))
     grouped = sets.where("n > 0").withColumn("grp", F.xxhash64("n", "prefix"))
     members = saved(grouped.groupBy("class").agg(F.first("grp").alias("grp"), F.min("row").alias("row")))
-    groups = grouped.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    tokens = written(groups.select("grp", "n", F.explode("prefix").alias("token")))
-    # Counts combine before the shuffle, and the join splits a shingle that very many groups share.
-    shared = written(tokens.join(tokens.groupBy("token").count().where("count > 1").select("token"), "token", "left_semi"))
+    # Most shingles occur once. Counts combine before the shuffle, and the join splits a shingle that very many groups share.
+    tokens = grouped.select("grp", "n", F.explode("prefix").alias("token"))
+    common = written(grouped.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1").select("token"))
+    shared = written(tokens.join(common, "token").distinct())
     several = members.groupBy("grp").count().where("count > 1").select("grp")
     wanted = members.join(shared.select("grp").union(several).distinct(), "grp").select("row", "class")
-    texts = documents.join(written(wanted), "row").select("class", _packed("text").alias("text"))
-    texts = written(texts.dropDuplicates(["class"]))
+    texts = documents.select("row", _packed("text").alias("text")).join(written(wanted), "row").dropDuplicates(["row"])
+    texts = written(texts.select("class", "text"))
 
     lead = members.groupBy("grp").agg(F.min("class").alias("lead"))
     inside = members.join(several, "grp").join(lead, "grp").where("class <> lead")
@@ -196,13 +204,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = saved(members.join(links, "class", "left").select("grp", "class", F.coalesce("component", "class").alias("component")))
     linked, turn, last = 0, 0, False
     while True:
-        links = saved(_verified((_open_pairs if last else _central_pairs)(shared, placed, turn), texts))
+        rows = saved(_unsettled(shared, placed))
+        around = rows.groupBy("token").count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) / 2"))).first()
+        # Few pairs are compared one by one, and so are all that remain once central classes link few more.
+        last = last or (around[1] or 0) <= PAIRS * (around[0] or 0)
+        links = saved(_verified(_open_pairs(rows, placed) if last else _central_pairs(rows, placed, turn), texts))
         count = links.count()
         if count:
             placed = _merged(placed, links)
         if last:
             break
-        # Once central classes link few more, the remaining pairs are compared one by one.
         linked, turn = linked + count, turn + 1
         last = count <= linked // 100
     named = placed.select("class", "component")
@@ -236,9 +247,8 @@ def _unsettled(shared: DataFrame, placed: DataFrame) -> DataFrame:
     return rows.join(mixed, "token")
 
 
-def _central_pairs(shared: DataFrame, placed: DataFrame, turn: int) -> DataFrame:
+def _central_pairs(rows: DataFrame, placed: DataFrame, turn: int) -> DataFrame:
     """Each group's classes with a class of the group around it that this turn makes central, if in another component."""
-    rows = saved(_unsettled(shared, placed))
     hubs = rows.groupBy("token").agg(F.min(F.struct(F.xxhash64("grp", F.lit(turn)).alias("by"), F.col("grp").alias("hub"), F.col("n").alias("m"), F.col("lo").alias("other"))).alias("h"))
     near = rows.join(hubs.select("token", "h.hub", "h.m", "h.other"), "token").where("lo <> other")
     near = near.groupBy("grp", "n", "hub", "m").count().where(_possible(F.col("n"), F.col("m"), F.col("count")))
@@ -247,9 +257,8 @@ def _central_pairs(shared: DataFrame, placed: DataFrame, turn: int) -> DataFrame
     return placed.join(near, "grp").join(central, "hub").select(F.col("class").alias("a"), "b")
 
 
-def _open_pairs(shared: DataFrame, placed: DataFrame, turn: int) -> DataFrame:
+def _open_pairs(rows: DataFrame, placed: DataFrame) -> DataFrame:
     """All pairs of classes that can still be similar and lie in different components."""
-    rows = saved(_unsettled(shared, placed))
     other = rows.select("token", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "lo", "hi")])
     apart = "grp < grp_b AND NOT (lo = hi AND lo_b = hi_b AND lo = lo_b)"
     a, b = SIMILARITY
