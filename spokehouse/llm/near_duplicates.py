@@ -38,6 +38,8 @@ SLOT_BITS = 20
 BLOCK = 1 << 20
 #: Pairs for each group around a shingle, on average, up to which all of them are compared.
 PAIRS = 8
+#: Pairs whose texts' shingles are held in memory at once.
+TEXT_PAIRS = 200
 
 _random = np.random.default_rng(5)
 _LETTERS = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -163,7 +165,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = SIMILARITY
-        for batch in batches:
+        slices = (whole.iloc[i : i + TEXT_PAIRS] for whole in batches for i in range(0, len(whole), TEXT_PAIRS))
+        for batch in slices:
             both = zip(sets(batch["a"], batch["text_a"]), sets(batch["b"], batch["text_b"]))
             common = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in both]
             yield batch.loc[[b * n >= a * (total - n) for n, total in common], ["a", "b"]]
