@@ -16,6 +16,7 @@ from spokehouse.plans import analytics as AN
 from spokehouse.plans import audits as A
 from spokehouse.plans import dashboard as D
 from spokehouse.plans import gold as G
+from spokehouse.plans import recommendations as P
 from spokehouse.plans import reports as R
 from spokehouse.plans.ingest import BronzeLoader
 from spokehouse.plans.catalog import describe, named_tables
@@ -231,6 +232,11 @@ def product_pairs_in_orders(spark: SparkSession, source_dir: str, min_orders: in
     return R.product_pairs_in_orders(_gold(spark, source_dir), min_orders)
 
 
+def product_recommendations(spark: SparkSession, source_dir: str, n: int = 5, min_customers: int = 5) -> DataFrame:
+    """For each customer, products they lack that buyers of their products also bought."""
+    return P.product_recommendations(_gold(spark, source_dir), n, min_customers)
+
+
 def age_band_by_country(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return R.age_band_by_country(_gold(spark, source_dir), as_of)
 
