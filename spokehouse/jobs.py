@@ -18,12 +18,13 @@ from spokehouse.plans import dashboard as D
 from spokehouse.plans import gold as G
 from spokehouse.plans import recommendations as P
 from spokehouse.plans import reports as R
-from spokehouse.plans.ingest import BronzeLoader
+from spokehouse.plans.extracts import build_from_extracts
+from spokehouse.plans.ingest import ArrivalLoader, BronzeLoader
 from spokehouse.plans.catalog import describe, named_tables
 from spokehouse.plans.layers import RepeatedKeys, WarehouseBuild
 from spokehouse.sources import landing as L
-from spokehouse.sources.bronze import read_landing, read_ledger
-from spokehouse.sources.schemas import BRONZE_TABLES
+from spokehouse.sources.bronze import conform, read_landing, read_ledger, table_path
+from spokehouse.sources.schemas import ARRIVAL_SCHEMA, BRONZE_TABLES, LEDGER_SCHEMA
 from spokehouse.sources.warehouse import new_run_id
 
 
@@ -381,6 +382,20 @@ def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.loader().load(lines, ledger)
 
 
+def reload_corrected_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load landed files, replace those that landed again in a newer version, and count each one's changed rows."""
+    arrivals = conform(spark.read.parquet(table_path(source_dir, "landing_arrivals")), ARRIVAL_SCHEMA)
+    loader = ArrivalLoader(spark, _build(spark, source_dir).wh.path("corrected_load"))
+    loader.load_arrivals(arrivals, spark.createDataFrame([], LEDGER_SCHEMA))
+    loader.replace_corrected(arrivals)
+    return loader.corrections()
+
+
+def warehouse_from_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the whole warehouse from the full CSV extracts in ``folder``; returns the customer profiles."""
+    return R.customer_360(build_from_extracts(spark, folder))
+
+
 # -- analytics at scale -------------------------------------------------------
 
 def approx_buyers_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:

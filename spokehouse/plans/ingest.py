@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokehouse.operators.changes import row_changes
+from spokehouse.operators.quality import union_all
 from spokehouse.sources import storage
 from spokehouse.sources.landing import (
     FILE_KEY, data_lines, file_validity, landing_files, lines_from_content, records, target_table, typed_rows,
@@ -130,28 +132,37 @@ class BronzeLoader:
         log = self.load_log()
         files = (lines if files is None else files).select(*self.key).distinct()
         new = files.join(log.select(*self.key), self.key, "left_anti")
-        new_lines = lines.join(new, self.key, "left_semi")
-        # Lines are split and matched to their header once; the checks and
-        # every bronze table read the checkpointed result.
-        parsed = data_lines(new_lines, self.key).checkpoint(eager=True)
-        found = landing_files(new_lines, self.key).drop("target_table").join(file_validity(new_lines, parsed, self.key), self.key)
-        has_header = new_lines.where("line_no = 1").select(*self.key).distinct().withColumn("_header", F.lit(True))
-        report = new.join(found, self.key, "left").join(has_header, self.key, "left").withColumns({
-            "valid": F.coalesce(F.col("valid") & F.col("_header"), F.lit(False)), "target_table": target_table(F.col("file_name"))})
+        parsed, report = self._parsed(new, lines)
         before = log.where(F.col("status") == "loaded").select("file_name", self.order)
         report = self._judged(file_statuses(report, source_ledger, before, loaded_before_status, self.order), log)
         report = report.select(*self.report_columns).checkpoint(eager=True)
         batch = self._batch_id(report)
         if batch is not None:
             loaded = report.where(F.col("status") == "loaded").select(*self.key, "target_table")
-            for table in BRONZE_SCHEMAS:
-                files_of = loaded.where(F.col("target_table") == table).select(*self.key)
-                rows = typed_rows(new_lines, table, parsed, self.key).join(files_of, self.key, "left_semi")
-                self._write(rows.withColumn(BATCH, F.lit(batch)), table)
+            self._write_rows(loaded, parsed, batch)
             self._write(loaded.select("file_name").distinct().withColumn(BATCH, F.lit(batch)), "processed_files")
             self._write(report.withColumn(BATCH, F.lit(batch)), "_load_log")
         return self.load_log().join(files, self.key, "left_semi").select(*self.report_columns)
 
+    def _parsed(self, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The data lines of ``files``, split and matched to their header once, and whether each file is ``valid``."""
+        lines = lines.join(files, self.key, "left_semi")
+        # The checks and every bronze table read the checkpointed result.
+        parsed = data_lines(lines, self.key).checkpoint(eager=True)
+        found = landing_files(lines, self.key).join(file_validity(lines, parsed, self.key), self.key)
+        has_header = lines.where("line_no = 1").select(*self.key).distinct().withColumn("_header", F.lit(True))
+        report = files.join(found, self.key, "left").join(has_header, self.key, "left").withColumns({
+            "valid": F.coalesce(F.col("valid") & F.col("_header"), F.lit(False)),
+            "target_table": F.coalesce("target_table", target_table(F.col("file_name")))})
+        return parsed, report
+
+    def _write_rows(self, files: DataFrame, parsed: DataFrame, batch: str) -> None:
+        """Write the typed rows of ``files`` to their bronze tables."""
+        for table in BRONZE_SCHEMAS:
+            files_of = files.where(F.col("target_table") == table).select(*self.key)
+            rows = typed_rows(parsed, table, self.key).join(files_of, self.key, "left_semi")
+            self._write(rows.withColumn(BATCH, F.lit(batch)), table)
+
     def _batch_id(self, report: DataFrame) -> str | None:
         """An order-independent fingerprint of the files in ``report``; None when empty."""
         h = F.xxhash64(*self.key)
@@ -167,6 +178,10 @@ class ArrivalLoader(BronzeLoader):
 
     The first arrival of a name that parses is loaded. ``late`` marks arrivals
     that are older than an earlier one of their name.
+
+    :meth:`replace_corrected` puts newer versions in the place of loaded files.
+    It only adds rows; the list of replacements says which version of each file
+    counts, and one small file makes the replacements of a run count together.
     """
 
     key = ["arrival_no", *FILE_KEY]
@@ -186,3 +201,67 @@ class ArrivalLoader(BronzeLoader):
         newest = F.greatest(F.max("modified_at").over(earlier), F.col("_newest"))
         late = F.coalesce(newest > F.col("modified_at"), F.lit(False))
         return files.join(known, "file_name", "left").withColumn("late", late).drop("_newest")
+
+    def _schema(self, name: str) -> T.StructType:
+        if name != "replacements":
+            return super()._schema(name)
+        types = [*zip(self.key, self.key_types), ("target_table", T.StringType()), ("rows_loaded", T.LongType()), (BATCH, T.StringType())]
+        return T.StructType([T.StructField(c, t) for c, t in types])
+
+    def _versions(self) -> DataFrame:
+        """Each loaded file and each version that replaced one, with the batch that wrote its rows."""
+        done = [name.removesuffix(".json") for name in storage.list_names(self.spark, self.path("replaced")) if name[0] != "."]
+        columns = [*self.key, "target_table", "rows_loaded", BATCH]
+        loaded = self.load_log().where("status = 'loaded'").select(*columns)
+        return loaded.unionByName(self._read("replacements").where(F.col(BATCH).isin(done)).select(*columns))
+
+    def current(self) -> DataFrame:
+        """The version of each file that bronze holds: the last modified one, or of several the last to arrive."""
+        versions = self._versions()
+        newest = F.max_by(F.struct(*versions.columns), F.struct("modified_at", "arrival_no"))
+        return versions.groupBy("file_name").agg(newest.alias("v")).select("v.*")
+
+    def _rows(self, name: str, versions: DataFrame) -> DataFrame:
+        return self._read(name).join(versions.select("arrival_no", BATCH), ["arrival_no", BATCH], "left_semi")
+
+    def table(self, name: str, batches: list[str] | None = None) -> DataFrame:
+        """The rows of the current versions, or those loaded by ``batches``, without load bookkeeping."""
+        if batches is not None:
+            return super().table(name, batches)
+        return self._rows(name, self.current()).select(*BRONZE_SCHEMAS[name].names)
+
+    def replace_corrected(self, arrivals: DataFrame) -> None:
+        """Replace the rows of loaded files by those of their newest version among ``arrivals`` that parses.
+
+        Only versions newer than the current one are parsed. A run that stops
+        midway changes nothing, and a run without newer versions writes nothing.
+        """
+        age = F.struct("modified_at", "arrival_no")
+        held = self.current().select("file_name", age.alias("_held"))
+        newer = arrivals.join(held, "file_name").where(age > F.col("_held")).select(*self.key, "content")
+        lines = records(lines_from_content(newer, self.key), self.key).checkpoint(eager=True)
+        parsed, report = self._parsed(newer.select(*self.key), lines)
+        version = F.struct(*self.key, "target_table", F.col("data_lines").alias("rows_loaded"))
+        chosen = report.where("valid").groupBy("file_name").agg(F.max_by(version, age).alias("v")).select("v.*").checkpoint(eager=True)
+        files = self._batch_id(chosen)
+        if files is not None:
+            batch = f"replaced-{files}"
+            self._write_rows(chosen, parsed, batch)
+            self._write(chosen.withColumn(BATCH, F.lit(batch)), "replacements")
+            storage.write_json_new(self.spark, f"{self.path('replaced')}/{batch}.json", {"batch": batch})
+
+    def corrections(self) -> DataFrame:
+        """Per loaded file: the version first loaded, the current one, and the rows that only one of them has."""
+        first = self.load_log().where("status = 'loaded'").select(*self.key, "target_table", "rows_loaded", BATCH)
+        now = self.current().select("file_name", F.col("arrival_no").alias("current_no"), F.col("rows_loaded").alias("rows_after"))
+        pairs = first.join(now, "file_name").checkpoint(eager=True)
+        replaced = pairs.where("arrival_no <> current_no").select("file_name")
+        old, new = first.join(replaced, "file_name", "left_semi"), self.current().join(replaced, "file_name", "left_semi")
+        changes = []
+        for name, schema in BRONZE_SCHEMAS.items():
+            sides = [self._rows(name, side).select("file_name", *schema.names) for side in (old, new)]
+            changes.append(row_changes(*sides, by=["file_name"]).select("file_name", "removed", "added"))
+        none = F.lit(0).cast("long")
+        return pairs.join(union_all(changes), "file_name", "left").select(
+            "file_name", "target_table", F.col("arrival_no").alias("loaded_no"), "current_no", F.col("rows_loaded").alias("rows_before"),
+            "rows_after", F.coalesce("removed", none).alias("removed"), F.coalesce("added", none).alias("added"))

@@ -54,9 +54,10 @@ class Bronze:
     """The six bronze tables of one source folder, read lazily.
 
     With a ``loader``, the rows of its batches ``loads`` are part of them.
+    Without a folder, they are all that the loader has loaded.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, loader=None, loads: list[str] = ()):
+    def __init__(self, spark: SparkSession, source_dir: str | None, loader=None, loads: list[str] = ()):
         self.spark = spark
         self.source_dir = source_dir
         self.loader = loader
@@ -68,5 +69,7 @@ class Bronze:
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
+        if self.source_dir is None:
+            return self.loader.table(name)
         given = read_bronze(self.spark, self.source_dir, name)
         return given.unionByName(self.loader.table(name, self.loads)) if self.loader else given

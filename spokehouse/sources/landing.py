@@ -43,6 +43,11 @@ def target_table(file_name: Column) -> Column:
     return out
 
 
+def _target(lines: DataFrame) -> Column:
+    """The bronze table of each line's file: that in a column ``target_table``, or else the one its name is routed to."""
+    return F.col("target_table") if "target_table" in lines.columns else target_table(F.col("file_name"))
+
+
 def unquote(f: Column) -> Column:
     """A CSV field without surrounding double quotes, with "" read as a quote."""
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -71,8 +76,8 @@ def schema_columns(table: Column) -> Column:
 
 def landing_files(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
     """One row per landing file: key, target table and number of data lines."""
-    files = lines.groupBy(*key).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
-    return files.withColumn("target_table", target_table(F.col("file_name")))
+    lines = lines.select(*key, "line_no", _target(lines).alias("target_table"))
+    return lines.groupBy(*key).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"), F.max("target_table").alias("target_table"))
 
 
 def pending_landing_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -94,9 +99,8 @@ def pending_landing_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def headers(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
     """Per file: target table and header names (lower-cased, spaces kept)."""
-    h = lines.where(F.col("line_no") == 1).select(
-        *key, F.transform(split_fields(F.col("line")), lambda n: F.lower(n)).alias("header"))
-    return h.withColumn("target_table", target_table(F.col("file_name")))
+    return lines.where(F.col("line_no") == 1).select(
+        *key, F.transform(split_fields(F.col("line")), lambda n: F.lower(n)).alias("header"), _target(lines).alias("target_table"))
 
 
 def header_check(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
@@ -197,14 +201,14 @@ def type_violations(lines: DataFrame, parsed: DataFrame | None = None, key: list
     return out
 
 
-def typed_rows(lines: DataFrame, table: str, parsed: DataFrame | None = None, key: list[str] = FILE_KEY) -> DataFrame:
+def typed_rows(parsed: DataFrame, table: str, key: list[str] = FILE_KEY) -> DataFrame:
     """Data lines of files routed to ``table`` as typed bronze rows, plus the file key.
 
     Columns are matched by header name, so their order in the file does not
     matter; a column missing from the header is NULL and NA tokens are NULL.
     """
     schema = BRONZE_SCHEMAS[table]
-    d = (parsed if parsed is not None else data_lines(lines, key)).where(F.col("target_table") == table)
+    d = parsed.where(F.col("target_table") == table)
     cols = []
     for f in schema.fields:
         raw = _field_of(f.name)
