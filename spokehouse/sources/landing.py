@@ -76,8 +76,9 @@ def schema_columns(table: Column) -> Column:
 
 def landing_files(lines: DataFrame, key: list[str] = FILE_KEY) -> DataFrame:
     """One row per landing file: key, target table and number of data lines."""
-    lines = lines.select(*key, "line_no", _target(lines).alias("target_table"))
-    return lines.groupBy(*key).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"), F.max("target_table").alias("target_table"))
+    given = [c for c in lines.columns if c == "target_table"]
+    files = lines.groupBy(*key, *given).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    return files.withColumn("target_table", _target(files))
 
 
 def pending_landing_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
