@@ -40,6 +40,8 @@ BLOCK = 1 << 20
 PAIRS = 8
 #: Pairs whose texts' shingles are held in memory at once.
 TEXT_PAIRS = 200
+#: Groups that a task remembers, so that it passes on the prefix of a group with many copies only once.
+RECENT = 1 << 16
 
 _random = np.random.default_rng(5)
 _LETTERS = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -144,6 +146,51 @@ def _sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "row", "text").mapInPandas(run, "doc_id long, row long, n long, class binary, prefix array<long>")
 
 
+def _prefix_shingles(grouped: DataFrame) -> DataFrame:
+    """``token`` and ``grp`` for each shingle of the groups' prefixes; copies of a group are mostly left out."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        recent = set()
+        for batch in batches:
+            batch = batch.drop_duplicates("grp")
+            batch = batch[[grp not in recent for grp in batch["grp"]]]
+            if len(recent) > RECENT:
+                recent.clear()
+            recent.update(batch["grp"])
+            if len(batch):
+                yield pd.DataFrame({"token": np.concatenate(batch["prefix"].tolist()), "grp": np.repeat(batch["grp"].to_numpy(), batch["prefix"].map(len))})
+
+    return grouped.select("grp", "prefix").mapInPandas(run, "token long, grp long")
+
+
+def _shared(tokens: DataFrame) -> DataFrame:
+    """The rows of ``tokens`` whose token other groups have, too, and a few more.
+
+    Most shingles occur once. All rows are sorted over the whole cluster, so
+    equal tokens are neighbours, and one that very many groups have spreads
+    over several tasks. The first and last row of a task have a neighbour in
+    another one; they stay, which costs two rows a task.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, stays = None, True
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            token, grp = rows["token"].to_numpy(), rows["grp"].to_numpy()
+            new = np.append(True, (token[1:] != token[:-1]) | (grp[1:] != grp[:-1]))[: len(rows)]
+            rows, token = rows[new], token[new]
+            if len(rows):
+                same = token[1:] == token[:-1]
+                keep = np.append(stays, same) | np.append(same, False)
+                yield rows[:-1][keep[:-1]]
+                held, stays = rows[-1:], keep[-1]
+        if held is not None:
+            yield held
+
+    ordered = tokens.repartitionByRange("token", "grp").sortWithinPartitions("token", "grp")
+    return ordered.mapInPandas(run, "token long, grp long").distinct()
+
+
 @F.pandas_udf(BinaryType())
 def _packed(texts: pd.Series) -> pd.Series:
     """Texts compressed, as they are shuffled several times."""
@@ -191,11 +238,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row())
     sets = written(_sets(documents))
     grouped = sets.where("n > 0").withColumn("grp", F.xxhash64("n", "prefix"))
-    members = saved(grouped.groupBy("class").agg(F.first("grp").alias("grp"), F.min("row").alias("row")))
-    # Most shingles occur once. Counts combine before the shuffle, and the join splits a shingle that very many groups share.
-    tokens = grouped.select("grp", "n", F.explode("prefix").alias("token"))
-    common = written(grouped.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1").select("token"))
-    shared = written(tokens.join(common, "token").distinct())
+    members = saved(grouped.groupBy("class").agg(F.first("grp").alias("grp"), F.first("n").alias("n"), F.min("row").alias("row")))
+    shared = written(_shared(_prefix_shingles(grouped)))
     several = members.groupBy("grp").count().where("count > 1").select("grp")
     wanted = members.join(shared.select("grp").union(several).distinct(), "grp").select("row", "class")
     texts = documents.select("row", _packed("text").alias("text")).join(written(wanted), "row").dropDuplicates(["row"])
@@ -204,7 +248,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     lead = members.groupBy("grp").agg(F.min("class").alias("lead"))
     inside = members.join(several, "grp").join(lead, "grp").where("class <> lead")
     links = _verified(inside.select("class", "lead").toDF("a", "b"), texts).toDF("class", "component")
-    placed = saved(members.join(links, "class", "left").select("grp", "class", F.coalesce("component", "class").alias("component")))
+    placed = saved(members.join(links, "class", "left").select("grp", "n", "class", F.coalesce("component", "class").alias("component")))
     linked, turn, last = 0, 0, False
     while True:
         rows = saved(_unsettled(shared, placed))
@@ -239,12 +283,12 @@ def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
     end = lambda name: placed.select(F.col("class").alias(name), F.col("component").alias(f"component_{name}"))
     between = links.join(end("a"), "a").join(end("b"), "b").select("component_a", "component_b")
     joined = connected_components(between, saved).toDF("component", "whole")
-    return saved(placed.join(joined, "component", "left").select("grp", "class", F.coalesce("whole", "component").alias("component")))
+    return saved(placed.join(joined, "component", "left").select("grp", "n", "class", F.coalesce("whole", "component").alias("component")))
 
 
 def _unsettled(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """The prefix shingles around which more than one component meets, with each group's least and greatest component."""
-    ends = placed.groupBy("grp").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    ends = placed.groupBy("grp").agg(F.first("n").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
     rows = shared.join(ends, "grp")
     mixed = rows.groupBy("token").agg(F.min("lo").alias("l"), F.max("hi").alias("h")).where("l <> h").select("token")
     return rows.join(mixed, "token")
