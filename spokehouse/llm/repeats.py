@@ -3,9 +3,11 @@
 A string of :data:`LENGTH` bytes is looked for among all others through one
 suffix within it: the one whose head has the least hash. Equal strings choose
 equal suffixes, so an index needs only these, about one for every seventy
-bytes. Each batch of texts becomes a level of them. Heads that occur again are
-counted over a new level and all earlier ones, and levels of equal size are
-merged, so every suffix is rewritten a logarithmic number of times.
+bytes. The heads of each batch's suffixes become a level: a table that is
+sorted by head, in buckets. A new level is scanned side by side with each
+earlier one to find the heads that they share, and levels of equal size are
+merged in the same way, so every head is rewritten a logarithmic number of
+times. As levels have the same buckets, neither step shuffles them.
 
 Suffixes with equal heads are then compared as far as the strings around them
 reach: first all strings that a suffix stands for at once, then those of
@@ -16,6 +18,7 @@ occur any number of times.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import cache, reduce
 
@@ -24,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.common import saved, written
+from spokehouse.llm.common import saved, shared_folder, written
 
 LENGTH = 200
 #: Suffixes are compared by their first bytes of this number before any longer match is looked for.
@@ -109,26 +112,42 @@ def suffix_array(documents: DataFrame) -> DataFrame:
 
 
 class SuffixFamily:
-    """Levels of suffixes of growing size, and the heads that were found in more than one place."""
+    """The suffixes of all batches, sorted levels of their heads, and the heads that were found in more than one place."""
 
-    def __init__(self) -> None:
+    def __init__(self, buckets: int) -> None:
+        self.buckets = buckets
+        self.suffixes: list[DataFrame] = []
         self.levels: list[tuple[int, DataFrame]] = []
         self.repeated: list[DataFrame] = []
+        self.tables: list[str] = []
 
     def add(self, documents: DataFrame) -> None:
+        """Adds a batch: finds its heads in all levels, then merges levels of equal size."""
+        suffixes = written(suffix_array(documents))
+        # One row a head, counted before the shuffle, so a head that very many texts share is no larger than others.
+        new = self._sorted(suffixes.groupBy("core").agg((F.count("*") > 1).alias("again")))
+        self.repeated.append(new.where("again").select("core"))
+        self.repeated += [new.join(level.hint("merge"), "core", "left_semi").select("core") for _, level in self.levels]
+        self.suffixes.append(suffixes)
+        self.levels.append((1, new))
         while len(self.levels) > 1 and self.levels[-1][0] >= self.levels[-2][0]:
             (n, a), (m, b) = self.levels.pop(), self.levels.pop()
-            self.levels.append((n + m, written(a.union(b))))
-        new = written(suffix_array(documents))
-        heads = reduce(DataFrame.union, [level.select("core", F.lit(0).alias("fresh")) for _, level in self.levels], new.select("core", F.lit(1)))
-        counts = heads.toDF("core", "fresh").groupBy("core").agg(F.sum("fresh").alias("fresh"), F.count("*").alias("n"))
-        self.repeated.append(saved(counts.where("fresh > 0 AND n > 1").select("core")))
-        self.levels.append((1, new))
+            self.levels.append((n + m, self._sorted(a.select("core").join(b.select("core").hint("merge"), "core", "full"))))
+
+    def _sorted(self, heads: DataFrame) -> DataFrame:
+        """``heads`` as a table in buckets, each sorted by head."""
+        spark, name = heads.sparkSession, f"suffix_heads_{uuid.uuid4().hex}"
+        table = heads.write.bucketBy(self.buckets, "core").sortBy("core").option("compression", "zstd")
+        table.saveAsTable(name, path=f"{shared_folder(heads)}/{name}")
+        self.tables.append(name)
+        return spark.table(name)
 
     def matches(self) -> DataFrame:
         """The suffixes whose heads occur more than once."""
-        every = reduce(DataFrame.union, [level for _, level in self.levels])
-        return every.join(reduce(DataFrame.union, self.repeated).distinct(), "core", "left_semi")
+        heads = saved(reduce(DataFrame.union, self.repeated).distinct())
+        while self.tables:  # only their names go; the levels can still be read and added to
+            heads.sparkSession.sql(f"DROP TABLE {self.tables.pop()}")
+        return reduce(DataFrame.union, self.suffixes).join(heads, "core", "left_semi")
 
 
 def _compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,7 +161,8 @@ def _compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     kinds = saved(rows.groupBy("core", "same").agg(F.count("*").alias("n"), F.min(place).alias("one")))
     found = rows.join(kinds.where("n > 1").select("core", "same"), ["core", "same"], "left_semi").select("key", "start", "stop")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 AND least = 1")
-    return found, kinds.join(mixed.select("core"), "core", "left_semi").select("one.*")
+    # Saved first, so that the join can split a core with very many kinds.
+    return found, kinds.join(saved(mixed.select("core")), "core", "left_semi").select("one.*")
 
 
 def _parts(rows: DataFrame, width: int) -> DataFrame:
@@ -167,13 +187,13 @@ def _parts(rows: DataFrame, width: int) -> DataFrame:
 
 def repeated_ranges(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     """``key`` of a text, and ``start`` and ``stop`` between which every string of LENGTH bytes starts somewhere else, too."""
-    family = SuffixFamily()
+    family = SuffixFamily(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for i in range(batches):
         family.add(documents.where(F.pmod(_key(), F.lit(batches)) == i))
     found, unsure = _compared(family.matches())
     spots = unsure.groupBy("key").agg(F.collect_list(F.struct("at", "start", "stop")).alias("spots"))  # as many as a text has suffixes
-    texts = documents.select(_key(), F.encode("text", "UTF-8").alias("text")).join(spots, "key")
-    around = texts.select("key", "text", F.explode("spots").alias("s")).select(
+    texts = documents.select(_key(), "text").join(spots, "key")
+    around = texts.select("key", F.encode("text", "UTF-8").alias("text"), F.explode("spots").alias("s")).select(
         "key", "s.*", F.col("s.start").alias("first"), F.substring("text", F.col("s.start") + 1, F.col("s.stop") - F.col("s.start") + LENGTH).alias("data")
     )
     around = written(around.dropDuplicates(["key", "at"]))
@@ -191,8 +211,9 @@ def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     counts as empty.
     """
     ranges = repeated_ranges(documents, batches).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"), _key(), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
-    rows = rows.join(ranges, "key", "left").select("doc", "text", F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"), _key())
+    text = F.encode(F.coalesce("doc.text", F.lit("")), "UTF-8").alias("text")  # after the join, which moves each text once
+    rows = rows.join(ranges, "key", "left").select("doc", text, F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:

@@ -84,6 +84,19 @@ def test_repeats_are_removed_whatever_the_batches(documents):
             assert (got[i]["n_removed"], got[i]["n_spans"]) == (len(gone), sum(j - 1 not in gone for j in gone))
 
 
+def test_levels_of_suffixes_are_merged_without_a_shuffle(documents):
+    rng = np.random.default_rng(8)
+    texts = [rng.bytes(300).hex() for _ in range(6)]
+    family = repeats.SuffixFamily(4)
+    for batch in (texts[:3], texts[2:5], texts[5:]):
+        family.add(documents(batch))
+    assert [size for size, _ in family.levels] == [2, 1]
+    scan = family.repeated[2]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in scan and "Exchange" not in scan
+    # Only the third text is in two batches.
+    assert {r["key"] for r in family.matches().collect()} == {documents([texts[2]]).select(repeats._key()).first()[0]}
+
+
 def test_mix_meets_its_targets(documents):
     rng = random.Random(2)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(3000)]
