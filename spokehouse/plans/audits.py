@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.cleanse import is_blank, is_padded
+from spokehouse.operators.intervals import least_valid
 from spokehouse.operators.quality import union_all
 from spokehouse.plans import silver as S
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
@@ -58,33 +59,20 @@ def calendar_gaps(dim_dates: DataFrame) -> DataFrame:
     )
 
 
-def product_versions_by_number(products: DataFrame) -> DataFrame:
-    """Per product number: its versions as an array sorted by version id."""
-    v = F.struct("product_id", "start_date", "end_date", "product_cost")
-    return products.where(F.col("prd_key_id").isNotNull()).groupBy("prd_key_id").agg(
-        F.array_sort(F.collect_list(v)).alias("_versions"))
-
-
 def sales_with_historical_cost(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sales line priced at the product version valid on its order date.
 
-    Versions are grouped per product number into one sorted array; a sales
-    line joins its number's array and takes the first version valid on the
-    order date, which is the one with the smallest version id. The join is
-    one row per product number, so it cannot multiply sales lines, and a
-    product with many lines needs no regrouping of those lines.
+    Of several valid versions, the one with the smallest id counts. Versions
+    are looked up once for each product number and date, so the lookup
+    doesn't grow with the lines of a day, and it can't multiply them.
     """
-    versions = product_versions_by_number(products).withColumnRenamed("prd_key_id", "_num")
-    joined = sales.join(versions, F.col("product_key") == F.col("_num"), "left")
-    valid = F.filter(
-        F.col("_versions"),
-        lambda v: (v["start_date"] <= F.col("order_date"))
-        & (v["end_date"].isNull() | (F.col("order_date") <= v["end_date"])),
-    )
-    chosen = F.when(F.col("order_date").isNotNull(), F.try_element_at(valid, F.lit(1)))
-    out = joined.withColumn("_v", chosen)
+    dates = sales.select(F.col("product_key").alias("key"), F.col("order_date").alias("date"))
+    versions = products.withColumnsRenamed({"prd_key_id": "key", "start_date": "start", "end_date": "end"})
+    version = F.struct(F.col("product_id").isNull().alias("unnamed"), "product_id", "product_cost")
+    valid = least_valid(dates, versions, version).select(
+        F.col("key").alias("product_key"), F.col("date").alias("order_date"), F.col("value").alias("_v"))
     cost = F.col("_v.product_cost")
-    return out.select(
+    return sales.join(valid, ["product_key", "order_date"], "left").select(
         "order_number", "product_key", "order_date", "sales_amount", "quantity",
         F.col("_v.product_id").alias("product_id"), cost.alias("cost"),
         (F.col("sales_amount") - F.col("quantity") * cost).alias("margin"),
