@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 NOT_AVAILABLE = "N/A"
 
@@ -149,6 +150,16 @@ def derive_unit_price(sales: Column | str, qty: Column | str, price: Column | st
     return F.when(p.isNull() | (p <= 0), derived).otherwise(p)
 
 
+def money_sum(amount: Column | str, window: WindowSpec | None = None) -> Column:
+    """The sum of amounts as a double, which doesn't depend on the order of rows.
+
+    Doubles add up differently in another order, so equal sums could get
+    different ranks. Amounts are summed exactly instead, to four decimal places.
+    """
+    total = F.sum(col_of(amount).cast("decimal(28,4)"))
+    return (total if window is None else total.over(window)).cast("double")
+
+
 def prefer_source(primary: Column | str, fallback: Column | str, na: str = NOT_AVAILABLE) -> Column:
     """The primary value unless it is ``na``; then the fallback; then ``na``."""
     return F.coalesce(F.nullif(col_of(primary), F.lit(na)), col_of(fallback), F.lit(na))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.cleanse import is_blank, is_padded
+from spokehouse.functions.cleanse import is_blank, is_padded, money_sum
 from spokehouse.operators.intervals import least_valid
 from spokehouse.operators.quality import union_all
 from spokehouse.plans import silver as S
@@ -114,7 +114,7 @@ def order_summary(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("long").alias("units"),
-        F.sum("sales_amount").alias("amount"),
+        money_sum("sales_amount").alias("amount"),
         F.count_distinct("customer_id").alias("customers"),
         F.min("customer_id").alias("customer_id"),
         F.min("order_date").alias("order_date"),

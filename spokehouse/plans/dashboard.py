@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.calendar import age_band, as_of_date
+from spokehouse.functions.cleanse import money_sum
 from spokehouse.plans.reports import Gold, customer_attributes, sales_summary, with_order_date, with_product
 from spokehouse.plans.silver import silver_sales_columns
 
@@ -45,14 +46,14 @@ def dashboard_cube(gold: Gold, as_of=None) -> DataFrame:
     """
     lines = with_product(gold, with_order_date(gold), ["category"])
     sums = lines.groupBy("customer_key", "order_number", F.col("year").alias("order_year"), "category").agg(
-        F.sum("sales_amount").alias("revenue"), F.sum("quantity").alias("units"))
+        money_sum("sales_amount").alias("revenue"), F.sum("quantity").alias("units"))
     people = customer_attributes(gold, ["country", "birth_date"]).select(
         F.col("customer_key").alias("_ck"), "country", age_band("birth_date", as_of_date(as_of)).alias("age_band"))
     sales = sums.join(people, F.col("customer_key") == F.col("_ck"), "left").drop("_ck").checkpoint(eager=True)
-    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c)
-    cells = sales.groupBy(*ATTRIBUTES.values()).agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    cells = sales.groupBy(*ATTRIBUTES.values()).agg(money_sum("revenue").alias("revenue"), F.sum("units").alias("units"))
     cells = cells.select(F.explode(_subtotals(F.struct(*ATTRIBUTES.values()))).alias("g"), "revenue", "units")
-    figures = cells.groupBy("g").agg(total("revenue", "double"), total("units", "long"))
+    figures = cells.groupBy("g").agg(
+        F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"))
     for what, name in (("order_number", "orders"), ("customer_key", "customers")):
         figures = figures.join(_count(sales, what, name).withColumnRenamed("g", "_g"), F.col("g").eqNullSafe(F.col("_g")), "left").drop("_g")
         figures = figures.withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.calendar import age_band, as_of_date
+from spokehouse.functions.cleanse import money_sum
 from spokehouse.operators.joins import smallest_per_key
 from spokehouse.operators.windows import dense_keys
 
@@ -68,7 +69,7 @@ def sales_summary(gold: Gold, first_year: int | None = None, last_year: int | No
         if last_year is not None:
             fact = fact.where(F.col("year") <= last_year)
     out = fact.agg(
-        F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(money_sum("sales_amount"), F.lit(0.0)).alias("revenue"),
         F.count_distinct("customer_key").alias("customers"),
         F.count_distinct("order_number").alias("orders"),
         F.sum("quantity").cast("long").alias("units"),
@@ -86,14 +87,14 @@ def per_customer(fact: DataFrame, keys: list[str], **sums: str) -> DataFrame:
     written out: the aggregate combines map-side and the join that follows
     moves one row per customer and group instead of every sales line.
     """
-    return fact.groupBy("customer_key", *keys).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    return fact.groupBy("customer_key", *keys).agg(*[(money_sum(c) if c == "sales_amount" else F.sum(c)).alias(name) for name, c in sums.items()])
 
 
 def sales_by_country(gold: Gold) -> DataFrame:
     """The headline measures per customer country, ranked by revenue."""
     spend = per_customer(gold["fact_sales"], [], revenue="sales_amount")
     agg = with_country(gold, spend).groupBy("country").agg(
-        F.sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         F.count("customer_key").alias("customers"),
     )
     return agg.select(
@@ -106,7 +107,7 @@ def sales_by_country(gold: Gold) -> DataFrame:
 def sales_by_country_year(gold: Gold) -> DataFrame:
     orders = per_customer(with_order_date(gold), ["year", "order_number"], revenue="sales_amount")
     return with_country(gold, orders).groupBy("country", "year").agg(
-        F.sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         F.count_distinct("customer_key").alias("customers"),
         F.count_distinct("order_number").alias("orders"),
     )
@@ -127,7 +128,7 @@ def sales_by_age_band(gold: Gold, as_of=None) -> DataFrame:
     spend = per_customer(gold["fact_sales"], [], revenue="sales_amount")
     revenue = (
         spend.join(bands.withColumnRenamed("customer_key", "_ck"), F.col("customer_key") == F.col("_ck"), "left")
-        .groupBy(F.col("age_band").alias("_band_r")).agg(F.sum("revenue").alias("revenue"))
+        .groupBy(F.col("age_band").alias("_band_r")).agg(money_sum("revenue").alias("revenue"))
     )
     joined = people.join(revenue, F.col("_band_p").eqNullSafe(F.col("_band_r")), "full").select(
         F.coalesce(F.col("_band_p"), F.col("_band_r")).alias("age_band"),
@@ -142,7 +143,7 @@ def sales_by_category(gold: Gold) -> DataFrame:
     """Revenue, units and share per category and subcategory, with subtotals."""
     fact = with_product(gold, gold["fact_sales"], ["category", "subcategory"])
     rolled = fact.rollup("category", "subcategory").agg(
-        F.sum("sales_amount").alias("revenue"),
+        money_sum("sales_amount").alias("revenue"),
         F.sum("quantity").cast("long").alias("units"),
         F.grouping_id().alias("_gid"),
     )
@@ -157,7 +158,7 @@ def sales_by_category(gold: Gold) -> DataFrame:
 def sales_trend(gold: Gold) -> DataFrame:
     """Monthly revenue, orders and units with the change from the previous month."""
     agg = with_order_date(gold).groupBy("year", "month").agg(
-        F.sum("sales_amount").alias("revenue"),
+        money_sum("sales_amount").alias("revenue"),
         F.count_distinct("order_number").alias("orders"),
         F.sum("quantity").cast("long").alias("units"),
     )
@@ -171,7 +172,7 @@ def sales_trend(gold: Gold) -> DataFrame:
 def product_performance(gold: Gold, n: int = 10) -> DataFrame:
     """Top ``n`` products by revenue, with units and margin over current cost."""
     per_product = gold["fact_sales"].where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
-        F.sum("sales_amount").alias("revenue"), F.sum("quantity").cast("long").alias("units"))
+        money_sum("sales_amount").alias("revenue"), F.sum("quantity").cast("long").alias("units"))
     top = per_product.orderBy(F.col("revenue").desc_nulls_last(), F.col("product_key").asc()).limit(n)
     prod = gold["dim_products"].select(F.col("product_key").alias("_pk"), "product_number", "product_name", "cost")
     joined = top.join(prod, F.col("product_key") == F.col("_pk"), "left")
@@ -187,7 +188,7 @@ def _customer_sales(gold: Gold) -> DataFrame:
     fact = with_order_date(gold).where(F.col("customer_key").isNotNull())
     return fact.groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("orders"),
-        F.sum("sales_amount").alias("spend"),
+        money_sum("sales_amount").alias("spend"),
         F.sum("quantity").cast("long").alias("units"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -216,7 +217,7 @@ def customer_360(gold: Gold) -> DataFrame:
         gold, ["first_name", "last_name", "gender", "marital_status", "birth_date", "country"])
     fav = with_product(gold, gold["fact_sales"].where(F.col("customer_key").isNotNull()), ["category"]) \
         .where(F.col("category").isNotNull()) \
-        .groupBy("customer_key", "category").agg(F.sum("sales_amount").alias("_rev"))
+        .groupBy("customer_key", "category").agg(money_sum("sales_amount").alias("_rev"))
     w = Window.partitionBy("customer_key").orderBy(F.col("_rev").desc_nulls_last(), F.col("category").asc())
     fav = fav.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1) \
         .select("customer_key", F.col("category").alias("favourite_category"))
@@ -231,7 +232,7 @@ def customer_360(gold: Gold) -> DataFrame:
 def category_yoy_growth(gold: Gold) -> DataFrame:
     """Revenue per category and order year with growth over the previous year."""
     fact = with_product(gold, with_order_date(gold).where(F.col("order_date").isNotNull()), ["category"])
-    agg = fact.groupBy("category", "year").agg(F.sum("sales_amount").alias("revenue"))
+    agg = fact.groupBy("category", "year").agg(money_sum("sales_amount").alias("revenue"))
     prior = agg.select(F.col("category").alias("_c"), (F.col("year") + 1).alias("_y"),
                        F.col("revenue").alias("prior_revenue"))
     joined = agg.join(prior, agg["category"].eqNullSafe(prior["_c"]) & (agg["year"] == prior["_y"]), "left")
@@ -244,15 +245,15 @@ def category_yoy_growth(gold: Gold) -> DataFrame:
 def cumulative_revenue(gold: Gold) -> DataFrame:
     """Daily revenue and its running total by order date."""
     daily = with_order_date(gold).where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
-        F.sum("sales_amount").alias("revenue"))
+        money_sum("sales_amount").alias("revenue"))
     w = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select("order_date", "revenue", F.sum("revenue").over(w).alias("running_revenue"))
+    return daily.select("order_date", "revenue", money_sum("revenue", w).alias("running_revenue"))
 
 
 def top_customers(gold: Gold, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest spend, with orders and country."""
     per = gold["fact_sales"].where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        F.sum("sales_amount").alias("spend"), F.count_distinct("order_number").alias("orders"))
+        money_sum("sales_amount").alias("spend"), F.count_distinct("order_number").alias("orders"))
     order = [F.col("spend").desc_nulls_last(), F.col("customer_key").asc()]
     top = per.orderBy(*order).limit(n)
     attrs = customer_attributes(gold, ["country"])
@@ -265,7 +266,7 @@ def _customer_months(gold: Gold) -> DataFrame:
     """Per (customer, order month): revenue, with the customer's first order date."""
     fact = with_order_date(gold).where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
     per_month = fact.groupBy("customer_key", "year", "month").agg(
-        F.sum("sales_amount").alias("revenue"), F.min("order_date").alias("_month_first"))
+        money_sum("sales_amount").alias("revenue"), F.min("order_date").alias("_month_first"))
     first = per_month.groupBy("customer_key").agg(F.min("_month_first").alias("first_order"))
     return per_month.join(first, "customer_key")
 
@@ -276,8 +277,8 @@ def new_vs_returning_customers(gold: Gold) -> DataFrame:
     return cm.groupBy("year", "month").agg(
         F.count_if(F.col("_new")).alias("new_customers"),
         F.count_if(~F.col("_new")).alias("returning_customers"),
-        F.sum(F.when(F.col("_new"), F.col("revenue"))).alias("new_revenue"),
-        F.sum(F.when(~F.col("_new"), F.col("revenue"))).alias("returning_revenue"),
+        money_sum(F.when(F.col("_new"), F.col("revenue"))).alias("new_revenue"),
+        money_sum(F.when(~F.col("_new"), F.col("revenue"))).alias("returning_revenue"),
     )
 
 
@@ -303,7 +304,7 @@ def customer_rfm_scores(gold: Gold, as_of=None) -> DataFrame:
     per = fact.groupBy("customer_key").agg(
         F.max("order_date").alias("_last"),
         F.count_distinct("order_number").alias("frequency"),
-        F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("monetary"),
+        F.coalesce(money_sum("sales_amount"), F.lit(0.0)).alias("monetary"),
     )
     if as_of is None:
         per = attach_totals(per, per.agg(F.date_add(F.max("_last"), 1).alias("_ref")))
@@ -367,25 +368,25 @@ def gender_mix_by_category(gold: Gold) -> DataFrame:
     genders = customer_attributes(gold, ["gender"]).withColumnRenamed("customer_key", "_ck")
     spend = spend.join(genders, F.col("customer_key") == F.col("_ck"), "left")
     agg = spend.groupBy("category", "gender").agg(
-        F.sum("revenue").alias("revenue"), F.sum("units").cast("long").alias("units"))
+        money_sum("revenue").alias("revenue"), F.sum("units").cast("long").alias("units"))
     return agg.select("category", "gender", "revenue", "units",
-                      _div(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("category"))).alias("share"))
+                      _div(F.col("revenue"), money_sum("revenue", Window.partitionBy("category"))).alias("share"))
 
 
 def product_line_mix_by_year(gold: Gold) -> DataFrame:
     fact = with_product(gold, with_order_date(gold), ["product_line"])
-    agg = fact.groupBy("year", "product_line").agg(F.sum("sales_amount").alias("revenue"))
+    agg = fact.groupBy("year", "product_line").agg(money_sum("sales_amount").alias("revenue"))
     return agg.select("year", "product_line", "revenue",
-                      _div(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("year"))).alias("share"))
+                      _div(F.col("revenue"), money_sum("revenue", Window.partitionBy("year"))).alias("share"))
 
 
 def subcategory_rank_within_category(gold: Gold) -> DataFrame:
     fact = with_product(gold, gold["fact_sales"], ["category", "subcategory"], how="inner")
-    agg = fact.groupBy("category", "subcategory").agg(F.sum("sales_amount").alias("revenue"))
+    agg = fact.groupBy("category", "subcategory").agg(money_sum("sales_amount").alias("revenue"))
     w = Window.partitionBy("category")
     return agg.select(
         "category", "subcategory", "revenue",
-        _div(F.col("revenue"), F.sum("revenue").over(w)).alias("share"),
+        _div(F.col("revenue"), money_sum("revenue", w)).alias("share"),
         F.rank().over(w.orderBy(F.col("revenue").desc_nulls_last())).cast("int").alias("rank"),
     )
 
