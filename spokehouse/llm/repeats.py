@@ -158,7 +158,7 @@ def _compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rows = written(rows)
     place = F.struct("key", "at", "start", "stop")
-    kinds = saved(rows.groupBy("core", "same").agg(F.count("*").alias("n"), F.min(place).alias("one")))
+    kinds = written(rows.groupBy("core", "same").agg(F.count("*").alias("n"), F.min(place).alias("one")))
     found = rows.join(kinds.where("n > 1").select("core", "same"), ["core", "same"], "left_semi").select("key", "start", "stop")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 AND least = 1")
     # Saved first, so that the join can split a core with very many kinds.
