@@ -84,3 +84,21 @@ def test_bronze_holds_the_newest_version_of_each_file(spark, scratch_dir, monkey
         loader.replace_corrected(table)
         assert rows() == [("a", "DE"), ("c", None), ("z", "FR")]
         assert _found(loader.corrections())["LOC_A101_1.csv"] == ("erp_loc_a101", 1, 7, 3, 1, 3, 1)
+
+
+@pytest.mark.parametrize("value", ["X" * 64, "3000000000"])
+def test_values_of_failed_files_do_not_stop_the_load(spark, scratch_dir, value):
+    # Made-up files: the second one holds a value that its quantity can't be.
+    landed = [(1, "c", "sales_details_1.csv", T0, "sls_ord_num,sls_quantity,sls_sales\nA,1,2.5"),
+              (2, "c", "sales_details_2.csv", T0, f"sls_ord_num,sls_quantity,sls_sales\nB,{value},{value}")]
+    arrivals = spark.createDataFrame(landed, ARRIVAL_SCHEMA)
+    loader = ArrivalLoader(spark, scratch_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files too many to be sent to every task
+    try:
+        report = loader.load_arrivals(arrivals, spark.createDataFrame([], LEDGER_SCHEMA))
+        assert {r["arrival_no"]: r["status"] for r in report.collect()} == {1: "loaded", 2: "failed"}
+        loader.replace_corrected(arrivals)
+        assert [(r["sls_ord_num"], r["sls_quantity"], r["sls_sales"]) for r in loader.table("crm_sales_details").collect()] == [("A", 1, 2.5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
