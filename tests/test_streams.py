@@ -1,5 +1,6 @@
 """Streaming jobs: the final result equals the batch result, whatever the batches."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from spokehouse import jobs
+from spokehouse.sources.schemas import ARRIVAL_SCHEMA, LEDGER_SCHEMA
 from spokehouse.streaming import jobs as streams
 
 STREAMS = ["stream_silver_sales", "fact_sales_stream", "sales_stream_dedup", "sales_stream_monthly_revenue",
@@ -76,3 +78,18 @@ def test_stream_is_independent_of_batches_and_restarts(spark, split_source, name
     elif name == "sales_stream_dedup":
         bronze = spark.read.parquet(os.path.join(split_source, "crm_sales_details.parquet")).distinct()
         assert len(first) == bronze.count()
+
+
+def test_late_files_load_beside_one_that_fails(spark, scratch_dir):
+    day = dt.datetime(2013, 1, 1)
+    # Made-up files: the price of the first one isn't a number.
+    landed = [(1, "c", "sales_details_1.csv", day, f"sls_ord_num,sls_price\nA,{'X' * 64}"), (2, "c", "sales_details_2.csv", day, "sls_ord_num,sls_price\nB,2.5")]
+    spark.createDataFrame(landed, ARRIVAL_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing_arrivals.parquet")
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{scratch_dir}/processed_files.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = streams.stream_late_landing_files(spark, scratch_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r["arrival_no"]: (r["status"], r["rows_loaded"]) for r in report} == {1: ("failed", 0), 2: ("loaded", 1)}
