@@ -1,10 +1,16 @@
 """Physical plans keep the properties that make the jobs scale."""
 
+import os
+import re
+
 import pytest
 
+from spokehouse import jobs
 from spokehouse.plans import gold as G
 from spokehouse.plans import reports as R
+from spokehouse.plans import silver as S
 from spokehouse.plans.layers import WarehouseBuild
+from spokehouse.sources.bronze import read_bronze
 
 
 def _plan(df) -> str:
@@ -41,3 +47,18 @@ def test_reports_read_only_needed_columns(build):
 def test_silver_sales_is_one_narrow_stage(build):
     plan = _plan(build.silver_model("crm_sales_details"))
     assert "Join" not in plan and "Aggregate" not in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("name, layer, tables", [
+    ("shipping_delay_stats", "report_silver", {"crm_sales_details"})])
+def test_only_the_tables_that_are_read_are_built(spark, sf0001, scratch_dir, name, layer, tables):
+    source = f"{scratch_dir}/source"
+    os.symlink(sf0001, source)
+    getattr(jobs, name)(spark, source)
+    assert WarehouseBuild(spark, source).wh.current(layer).keys() == tables
+
+
+def test_sales_cleaning_is_small_enough_to_be_compiled(spark, sf0001, capsys):
+    S.silver_sales(read_bronze(spark, sf0001, "crm_sales_details")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
