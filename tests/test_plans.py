@@ -50,7 +50,8 @@ def test_silver_sales_is_one_narrow_stage(build):
 
 
 @pytest.mark.parametrize("name, layer, tables", [
-    ("shipping_delay_stats", "report_silver", {"crm_sales_details"}), ("calendar_gaps", "report_gold", {"dim_dates"})])
+    ("shipping_delay_stats", "report_silver", {"crm_sales_details"}), ("calendar_gaps", "report_gold", {"dim_dates"}),
+    ("dim_customers", "report_silver", {"crm_cust_info", "erp_customer_info", "erp_customer_locations"})])
 def test_only_the_tables_that_are_read_are_built(spark, sf0001, scratch_dir, name, layer, tables):
     source = f"{scratch_dir}/source"
     os.symlink(sf0001, source)
