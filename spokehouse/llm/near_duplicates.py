@@ -34,7 +34,7 @@ SHINGLE = 5
 #: The similarity as a fraction.
 SIMILARITY = (75, 100)
 #: Frequencies are counted for this many classes of hashes, whatever the corpus.
-SLOT_BITS = 20
+SLOT_BITS = 22
 BLOCK = 1 << 20
 #: Pairs for each group around a shingle, on average, up to which all of them are compared.
 PAIRS = 8
@@ -97,8 +97,10 @@ def shingles(texts: Iterator[str | None]) -> Iterator[np.ndarray]:
 def frequent_slots(documents: DataFrame) -> np.ndarray:
     """A weight for each slot of hashes, which grows with the number of documents that hold one of its shingles.
 
-    Only slots that stand out in a partition are reported. The weights merely
-    order the shingles, so the join is exact whatever they are.
+    Only slots that stand out in a partition are reported. Partitions don't
+    grow with the corpus, so the bound is low: a shingle that it misses in each
+    of them would bring together ever more documents. The weights merely order
+    the shingles, so the join is exact whatever they are.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +109,7 @@ def frequent_slots(documents: DataFrame) -> np.ndarray:
             sets = list(shingles(batch["text"]))
             if sets:
                 counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(counts))
-        slots = np.flatnonzero(counts > 8 + 2 * counts.mean())
+        slots = np.flatnonzero(counts > 2 + 2 * counts.mean())
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
     weights = np.zeros(1 << SLOT_BITS, np.uint8)
