@@ -6,6 +6,8 @@ import re
 import pytest
 
 from spokehouse import jobs
+from spokehouse.operators import joins
+from spokehouse.plans import audits as A
 from spokehouse.plans import gold as G
 from spokehouse.plans import reports as R
 from spokehouse.plans import silver as S
@@ -63,3 +65,9 @@ def test_sales_cleaning_is_small_enough_to_be_compiled(spark, sf0001, capsys):
     S.silver_sales(read_bronze(spark, sf0001, "crm_sales_details")).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_sales_lines_are_not_sorted_to_find_their_cost(build):
+    silver = build.silver()
+    plan = _plan(A.sales_with_historical_cost(silver["crm_sales_details"], silver["crm_product_info"]))
+    assert "SortMergeJoin [product_key" not in plan and "ShuffledHashJoin [product_key" in plan
