@@ -67,6 +67,14 @@ def test_sales_cleaning_is_small_enough_to_be_compiled(spark, sf0001, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_repeated_rows_of_large_tables_are_counted_in_more_parts(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id % 600 AS id", "IF(id % 600 < 5, NULL, 'x') AS text")
+    monkeypatch.setattr(joins, "TASK_ROWS", 20)
+    found = A.duplicate_bronze_rows({"t": rows})
+    assert "Exchange hashpartitioning(id" in _plan(found) and ", 50), REPARTITION_BY_NUM" in _plan(found)
+    assert found.collect() == [("t", 1000, 600, 400, 400)]
+
+
 def test_sales_lines_are_not_sorted_to_find_their_cost(build):
     silver = build.silver()
     plan = _plan(A.sales_with_historical_cost(silver["crm_sales_details"], silver["crm_product_info"]))
