@@ -79,3 +79,7 @@ def test_sales_lines_are_not_sorted_to_find_their_cost(build):
     silver = build.silver()
     plan = _plan(A.sales_with_historical_cost(silver["crm_sales_details"], silver["crm_product_info"]))
     assert "SortMergeJoin [product_key" not in plan and "ShuffledHashJoin [product_key" in plan
+
+
+def test_tables_are_written_well_compressed(build):
+    assert all(".zstd.parquet" in name for name in build.silver()["crm_sales_details"].inputFiles())
