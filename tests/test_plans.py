@@ -8,10 +8,12 @@ import pytest
 from spokehouse import jobs
 from spokehouse.operators import joins
 from spokehouse.plans import audits as A
+from spokehouse.plans import dashboard as D
 from spokehouse.plans import gold as G
 from spokehouse.plans import reports as R
 from spokehouse.plans import silver as S
 from spokehouse.plans.layers import WarehouseBuild
+from spokehouse.sources import landing
 from spokehouse.sources.bronze import read_bronze
 
 
@@ -83,3 +85,33 @@ def test_sales_lines_are_not_sorted_to_find_their_cost(build):
 
 def test_tables_are_written_well_compressed(build):
     assert all(".zstd.parquet" in name for name in build.silver()["crm_sales_details"].inputFiles())
+
+
+def test_rows_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 500)
+    found = A.duplicate_bronze_rows({"t": spark.range(1000).selectExpr("id % 600 AS id")})
+    assert ", 8), REPARTITION_BY_NUM" in _plan(found)
+    assert found.collect() == [("t", 1000, 600, 400, 400)]
+
+
+def test_lines_of_a_file_are_not_gathered_to_meet_its_header(spark, monkeypatch):
+    # A made-up file.
+    lines = spark.createDataFrame([("f", "LOC_A101_1.csv", i, line) for i, line in enumerate(["cid,cntry", '"a,b",DE', "c,NA"], 1)],
+                                  "folder string, file_name string, line_no int, line string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = landing.data_lines(lines, ["folder", "file_name"])
+        assert "SortMergeJoin" not in _plan(found) and "BroadcastHashJoin" in _plan(found)
+        assert sorted(r["values"] for r in found.collect()) == [["a,b", "DE"], ["c", None]]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_dashboard_counts_values_by_their_cells_first(spark):
+    # Made-up sales: 50 orders in one cell, one order in two.
+    rows = [(f"o{i}", 2013, "DE", "30-34", "Bikes") for i in range(50)] + [("x", 2013, "DE", "30-34", "Bikes"), ("x", 2014, "DE", "30-34", None)]
+    sales = spark.createDataFrame(rows, "order_number string, order_year int, country string, age_band string, category string")
+    found = D._count(sales, "order_number", "orders")
+    assert "functions=[sum(n" in _plan(found)
+    counts = {tuple(r["g"]): r["orders"] for r in found.collect()}
+    assert counts[(False,) * 4 + (None,) * 4] == 51 and counts[(True, False, False, False, 2014, None, None, None)] == 1
