@@ -29,12 +29,14 @@ def _count(sales: DataFrame, what: str, name: str) -> DataFrame:
     """The exact number of distinct values of ``what`` in each group.
 
     All cells in which one value occurs come together once, and no more of
-    them than there are cells. From there each group counts the value once, and
-    counts add up before they are shuffled.
+    them than there are cells. Most values occur in the same few sets of cells,
+    so values are counted by set first, and each set then adds its count to
+    every group that it touches.
     """
     cells = sales.where(F.col(what).isNotNull()).groupBy(what).agg(F.collect_set(F.struct(*ATTRIBUTES.values())).alias("cells"))
+    sets = cells.groupBy(F.sort_array("cells").alias("cells")).agg(F.count("*").alias("n"))
     groups = F.array_distinct(F.flatten(F.transform("cells", _subtotals)))
-    return cells.select(F.explode(groups).alias("g")).groupBy("g").agg(F.count("*").alias(name))
+    return sets.select(F.explode(groups).alias("g"), "n").groupBy("g").agg(F.sum("n").alias(name))
 
 
 def dashboard_cube(gold: Gold, as_of=None) -> DataFrame:
