@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.session import ensure_checkpoint_dir
+from spokehouse.sources.storage import remove_folder
 
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
+#: The folders of the tables that this process wrote and may remove.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; an empty array for a null or blank text."""
@@ -39,8 +44,27 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Like :func:`saved`, as a compressed Parquet table: for wide rows, such as texts."""
-    path = f"{shared_folder(df)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def written(df: DataFrame, buckets: int = 0, by: str = "") -> DataFrame:
+    """Like :func:`saved`, as a compressed Parquet table: for wide rows, such as texts.
+
+    With ``buckets``, rows lie in so many buckets by the column ``by``, each
+    sorted, so that joins by it don't shuffle the table.
+    """
+    spark, name = df.sparkSession, f"table_{uuid.uuid4().hex}"
+    path = f"{shared_folder(df)}/{name}"
+    if buckets:
+        table = df.write.bucketBy(buckets, by).sortBy(by).option("compression", "zstd")
+        table.saveAsTable(name, path=path)
+        out = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")  # only its name goes; the table can still be read
+    else:
+        df.write.parquet(path, compression="zstd")
+        out = spark.read.schema(df.schema).parquet(path)
+    _made[out] = path
+    return out
+
+
+def removed(*tables: DataFrame) -> None:
+    """Removes the files of tables from :func:`written` that nothing reads any more."""
+    for table in tables:
+        remove_folder(table.sparkSession, _made.pop(table))

@@ -10,7 +10,8 @@ Documents with equal sets form a class, and classes with equal size and prefix
 a group. Groups that share a prefix shingle are candidates; they are filtered
 by what size and position still allow, then expanded to their classes, whose
 full sets decide. As only the components of the links are wanted, each class
-is first compared with one central class around it. Only pairs that lie in
+is first compared with one central class around it, so a cluster of many near
+copies takes about one comparison for each of them. Only pairs that lie in
 different components after that are compared one by one.
 """
 
@@ -23,11 +24,12 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from spokehouse.llm.common import SPACES, saved, written
+from spokehouse.llm.common import SPACES, removed, saved, written
 from spokehouse.operators.components import connected_components
 
 SHINGLE = 5
@@ -113,9 +115,9 @@ def frequent_slots(documents: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
     weights = np.zeros(1 << SLOT_BITS, np.uint8)
-    # At most 2^SLOT_BITS rows, and in fact a small part of them.
-    found = documents.select("text").mapInPandas(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    weights[found["slot"].to_numpy(np.int64)] = np.log2(found["n"].to_numpy(np.float64)).astype(np.uint8) + 1
+    # At most 2^SLOT_BITS rows, and in fact a small part of them, fetched as columns.
+    found = documents.select("text").mapInPandas(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    weights[found["slot"].to_numpy()] = np.log2(found["n"].to_numpy()).astype(np.uint8) + 1
     return weights
 
 
@@ -129,40 +131,46 @@ def _possible(n: Column, m: Column, common: Column) -> Column:
     return (common + F.greatest(rest(n), rest(m))) * (a + b) >= a * (n + m)
 
 
-def _sets(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``row``, ``n``, ``class`` (equal for equal sets) and ``prefix`` of each document."""
-    weights = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents))
+def _prefixes(texts: Iterator[str | None], weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Each text's shingles, those in its prefix, and its group, a hash of their numbers and the prefix."""
+    a, b = SIMILARITY
+    for found in shingles(texts):
+        n = len(found)
+        order = np.argsort(weights[found >> np.uint64(64 - SLOT_BITS)], kind="stable")
+        prefix = found[order[: n - (-(-a * n // b)) + 1] if n else order].view(np.int64)
+        group = hashlib.blake2b(prefix.tobytes(), digest_size=8, salt=n.to_bytes(8)).digest()
+        yield found, prefix, int.from_bytes(group, signed=True)
+
+
+def _sets(documents: DataFrame, weights: Broadcast[np.ndarray]) -> DataFrame:
+    """``doc_id``, ``row``, ``n``, ``class`` (equal for equal sets) and ``grp`` (for equal sizes and prefixes) of each document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        a, b = SIMILARITY
         for batch in batches:
-            sizes, classes, prefixes = [], [], []
-            for found in shingles(batch["text"]):
-                n = len(found)
-                order = np.argsort(weights.value[found >> np.uint64(64 - SLOT_BITS)], kind="stable")
-                sizes.append(n)
-                classes.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                prefixes.append(found[order[: n - (-(-a * n // b)) + 1] if n else order].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "row": batch["row"], "n": sizes, "class": classes, "prefix": prefixes})
+            found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), grp) for s, _, grp in _prefixes(batch["text"], weights.value)]
+            yield batch[["doc_id", "row"]].assign(**dict(zip(("n", "class", "grp"), map(list, zip(*found)))))
 
-    return documents.select("doc_id", "row", "text").mapInPandas(run, "doc_id long, row long, n long, class binary, prefix array<long>")
+    return documents.select("doc_id", "row", "text").mapInPandas(run, "doc_id long, row long, n long, class binary, grp long")
 
 
-def _prefix_shingles(grouped: DataFrame) -> DataFrame:
-    """``token`` and ``grp`` for each shingle of the groups' prefixes; copies of a group are mostly left out."""
+def _prefix_shingles(documents: DataFrame, weights: Broadcast[np.ndarray]) -> DataFrame:
+    """``token``, ``grp`` and ``at`` (its place) for each shingle of the groups' prefixes; copies of a group are mostly left out.
+
+    The prefixes are taken from the texts once more, as they would fill as much of a disk as these.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         recent = set()
         for batch in batches:
-            batch = batch.drop_duplicates("grp")
-            batch = batch[[grp not in recent for grp in batch["grp"]]]
+            new = {grp: prefix for _, prefix, grp in _prefixes(batch["text"], weights.value) if grp not in recent}
             if len(recent) > RECENT:
                 recent.clear()
-            recent.update(batch["grp"])
-            if len(batch):
-                yield pd.DataFrame({"token": np.concatenate(batch["prefix"].tolist()), "grp": np.repeat(batch["grp"].to_numpy(), batch["prefix"].map(len))})
+            recent.update(new)
+            if new:
+                sizes = list(map(len, new.values()))
+                yield pd.DataFrame({"token": np.concatenate(list(new.values())), "grp": np.repeat(np.array(list(new)), sizes), "at": np.concatenate(list(map(np.arange, sizes)))})
 
-    return grouped.select("grp", "prefix").mapInPandas(run, "token long, grp long")
+    return documents.select("text").mapInPandas(run, "token long, grp long, at int")
 
 
 def _shared(tokens: DataFrame) -> DataFrame:
@@ -190,7 +198,7 @@ def _shared(tokens: DataFrame) -> DataFrame:
             yield held
 
     ordered = tokens.repartitionByRange("token", "grp").sortWithinPartitions("token", "grp")
-    return ordered.mapInPandas(run, "token long, grp long").distinct()
+    return ordered.mapInPandas(run, "token long, grp long, at int").distinct()
 
 
 @F.pandas_udf(BinaryType())
@@ -200,10 +208,14 @@ def _packed(texts: pd.Series) -> pd.Series:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of classes ``a`` and ``b`` that are similar enough."""
-    pairs = written(pairs)  # as a file of known size, few pairs go to the texts instead of the other way round
-    first = pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
-    second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
+    """The pairs of rows ``a`` and ``b`` whose texts are similar enough.
+
+    ``texts`` lies in buckets by row, so only texts of pairs are shuffled: those of ``a``, and each of ``b`` once.
+    """
+    pairs = written(pairs)
+    first = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
+    # Written first, so that the join can split the pairs of a text that very many have.
+    second = written(texts.join(pairs.select(F.col("b").alias("row")).distinct(), "row", "left_semi").toDF("b", "text_b"))
 
     def sets(ids: pd.Series, packed: pd.Series) -> Iterator[np.ndarray]:
         """The shingles of each text; one that many pairs share is read once."""
@@ -220,7 +232,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             common = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in both]
             yield batch.loc[[b * n >= a * (total - n) for n, total in common], ["a", "b"]]
 
-    return first.join(second, "b").mapInPandas(run, "a binary, b binary")
+    links = saved(first.join(second, "b").mapInPandas(run, "a long, b long"))
+    removed(pairs, second)
+    return links
 
 
 def _row() -> Column:
@@ -238,35 +252,41 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     component is named after another document, or null.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row())
-    sets = written(_sets(documents))
-    grouped = sets.where("n > 0").withColumn("grp", F.xxhash64("n", "prefix"))
-    members = saved(grouped.groupBy("class").agg(F.first("grp").alias("grp"), F.first("n").alias("n"), F.min("row").alias("row")))
-    shared = written(_shared(_prefix_shingles(grouped)))
+    spark = documents.sparkSession
+    weights = spark.sparkContext.broadcast(frequent_slots(documents))
+    sets = saved(_sets(documents, weights))
+    # One row stands for each class.
+    members = saved(sets.where("n > 0").groupBy("class").agg(F.first("grp").alias("grp"), F.first("n").alias("n"), F.min("row").alias("row")))
+    every = written(_shared(_prefix_shingles(documents, weights)).join(members.groupBy("grp").agg(F.first("n").alias("n")), "grp"))
+    shared = written(_comparable(every))
+    removed(every)
     several = members.groupBy("grp").count().where("count > 1").select("grp")
-    wanted = members.join(shared.select("grp").union(several).distinct(), "grp").select("row", "class")
-    texts = documents.select("row", _packed("text").alias("text")).join(written(wanted), "row").dropDuplicates(["row"])
-    texts = written(texts.select("class", "text"))
-
-    lead = members.groupBy("grp").agg(F.min("class").alias("lead"))
-    inside = members.join(several, "grp").join(lead, "grp").where("class <> lead")
-    links = _verified(inside.select("class", "lead").toDF("a", "b"), texts).toDF("class", "component")
-    placed = saved(members.join(links, "class", "left").select("grp", "n", "class", F.coalesce("component", "class").alias("component")))
+    wanted = written(members.join(shared.select("grp").union(several).distinct(), "grp").select("row"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = written(documents.select("row", _packed("text").alias("text")).join(wanted, "row").dropDuplicates(["row"]), buckets, "row")
+
+    lead = members.groupBy("grp").agg(F.min("row").alias("lead"))
+    inside = members.join(several, "grp").join(lead, "grp").where("row <> lead")
+    links = _verified(inside.select(F.col("row").alias("a"), F.col("lead").alias("b")), texts).toDF("row", "component")
+    placed = saved(members.join(links, "row", "left").select("grp", "n", "row", F.coalesce("component", "row").alias("component")))
     linked, turn, last = 0, 0, False
     while True:
-        rows = saved(_unsettled(shared, placed))
+        rows = written(_unsettled(shared, placed))
         around = rows.groupBy("token").count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) / 2"))).first()
         # Few pairs are compared one by one, and so are all that remain once central classes link few more.
-        last = last or (around[1] or 0) <= PAIRS * (around[0] or 0)
-        links = saved(_verified(_open_pairs(rows, placed) if last else _central_pairs(rows, placed, turn), texts))
+        last = last or turn > 0 and (around[1] or 0) <= PAIRS * (around[0] or 0)
+        links = _verified(_open_pairs(rows, placed) if last else _central_pairs(rows, placed, turn), texts)
+        removed(rows)
         count = links.count()
         if count:
             placed = _merged(placed, links)
         if last:
             break
         linked, turn = linked + count, turn + 1
-        last = count <= linked // 100
-    named = placed.select("class", "component")
-    out = sets.select("doc_id", "row", "n", "class").join(named, "class", "left")
+        last = count <= linked // 10
+    removed(shared, wanted, texts)
+    named = members.select("class", "row").join(placed.select("row", "component"), "row").select("class", "component")
+    out = sets.join(named, "class", "left")
     # The first document of a component names it and stays.
     first = out.where("n > 0").groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     out = out.join(first, "component", "left")
@@ -282,28 +302,52 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
     """``placed`` with the components joined between which ``links`` lie."""
-    end = lambda name: placed.select(F.col("class").alias(name), F.col("component").alias(f"component_{name}"))
+    end = lambda name: placed.select(F.col("row").alias(name), F.col("component").alias(f"component_{name}"))
     between = links.join(end("a"), "a").join(end("b"), "b").select("component_a", "component_b")
     joined = connected_components(between, saved).toDF("component", "whole")
-    return saved(placed.join(joined, "component", "left").select("grp", "n", "class", F.coalesce("whole", "component").alias("component")))
+    return saved(placed.join(joined, "component", "left").select("grp", "n", "row", F.coalesce("whole", "component").alias("component")))
+
+
+def _comparable(shared: DataFrame) -> DataFrame:
+    """The rows of groups that can be similar to another one, by the places of the shingles that they share.
+
+    The first shingle that two similar sets share lies so early in both that
+    enough others can follow. So variants of a text that differ too much
+    aren't compared with each other, however many they are.
+    """
+    a, b = SIMILARITY
+    # The limit of the smaller set; that of the larger one depends on both sizes.
+    early = (a + b) * F.col("at") <= (b - a) * F.col("n")
+    least = shared.where(early).groupBy("token").agg(F.min("n").alias("m"))
+    size = F.greatest(F.col("m"), F.ceil(a * F.col("n") / b))
+    first = shared.join(least, "token").where(early | ((a + b) * (F.col("n") - F.col("at")) >= a * (F.col("n") + size)))
+    first = written(first.select("token", "grp"))
+    several = first.groupBy("token").count().where("count > 1").select("token")
+    found = saved(first.join(several, "token", "left_semi").select("grp").distinct())
+    removed(first)
+    return shared.join(found, "grp", "left_semi")
 
 
 def _unsettled(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """The prefix shingles around which more than one component meets, with each group's least and greatest component."""
-    ends = placed.groupBy("grp").agg(F.first("n").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    ends = placed.groupBy("grp").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     rows = shared.join(ends, "grp")
     mixed = rows.groupBy("token").agg(F.min("lo").alias("l"), F.max("hi").alias("h")).where("l <> h").select("token")
     return rows.join(mixed, "token")
 
 
 def _central_pairs(rows: DataFrame, placed: DataFrame, turn: int) -> DataFrame:
-    """Each group's classes with a class of the group around it that this turn makes central, if in another component."""
-    hubs = rows.groupBy("token").agg(F.min(F.struct(F.xxhash64("grp", F.lit(turn)).alias("by"), F.col("grp").alias("hub"), F.col("n").alias("m"), F.col("lo").alias("other"))).alias("h"))
+    """Each group's classes with a class of the group around it that this turn makes central, if in another component.
+
+    At first, this is the group with the fewest rarer shingles, which is nearest to what all have in common.
+    """
+    by = F.xxhash64("grp", F.lit(turn)) if turn else F.col("at") / F.col("n")
+    hubs = rows.groupBy("token").agg(F.min(F.struct(by.alias("by"), F.col("grp").alias("hub"), F.col("n").alias("m"), F.col("lo").alias("other"))).alias("h"))
     near = rows.join(hubs.select("token", "h.hub", "h.m", "h.other"), "token").where("lo <> other")
     near = near.groupBy("grp", "n", "hub", "m").count().where(_possible(F.col("n"), F.col("m"), F.col("count")))
     near = near.groupBy("grp").agg(F.max_by("hub", "count").alias("hub"))
-    central = placed.groupBy(F.col("grp").alias("hub")).agg(F.min("class").alias("b"))
-    return placed.join(near, "grp").join(central, "hub").select(F.col("class").alias("a"), "b")
+    central = placed.groupBy(F.col("grp").alias("hub")).agg(F.min("row").alias("b"))
+    return placed.join(near, "grp").join(central, "hub").select(F.col("row").alias("a"), "b")
 
 
 def _open_pairs(rows: DataFrame, placed: DataFrame) -> DataFrame:
@@ -315,9 +359,9 @@ def _open_pairs(rows: DataFrame, placed: DataFrame) -> DataFrame:
     near = near.groupBy("grp", "n", "grp_b", "n_b").count().where(_possible(F.col("n"), F.col("n_b"), F.col("count"))).select("grp", "grp_b")
     mixed = placed.groupBy("grp").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l <> h")
     near = near.union(mixed.select("grp", F.col("grp").alias("grp_b")))
-    side = placed.select(F.col("grp").alias("grp_b"), F.col("class").alias("b"), F.col("component").alias("component_b"))
+    side = placed.select(F.col("grp").alias("grp_b"), F.col("row").alias("b"), F.col("component").alias("component_b"))
     expanded = near.join(placed, "grp").join(side, "grp_b")
-    return expanded.where("component <> component_b AND (grp <> grp_b OR class < b)").select(F.col("class").alias("a"), "b")
+    return expanded.where("component <> component_b AND (grp <> grp_b OR row < b)").select(F.col("row").alias("a"), "b")
 
 
 def keep_one(documents: DataFrame) -> DataFrame:

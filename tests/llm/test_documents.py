@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from spokehouse.llm import bpe, mixing, near_duplicates, pii, quality, repeats
+from spokehouse.llm.common import shared_folder
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,6 +73,22 @@ def test_near_duplicates_with_a_repeated_id(documents):
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (3, 3), (5, 1)]
 
 
+def test_variants_that_differ_too_much_are_not_compared(spark):
+    # Forty groups of a hundred shingles share one that follows twenty others, so at most eighty can be common; two more meet early.
+    rows = [(1, g, 20, 100) for g in range(40)] + [(2, 50, 3, 100), (2, 51, 14, 100)]
+    shared = spark.createDataFrame(rows, "token long, grp long, at int, n long")
+    assert {r["grp"] for r in near_duplicates._comparable(shared).collect()} == {50, 51}
+
+
+def test_intermediate_tables_are_removed(documents):
+    docs = documents(_texts())
+    folder = shared_folder(docs).removeprefix("file:")
+    tables = lambda: {name for name in os.listdir(folder) if name.startswith("table_")}
+    before = tables()
+    assert near_duplicates.near_duplicates(docs).count() == docs.count()
+    assert tables() == before
+
+
 def test_repeats_are_removed_whatever_the_batches(documents):
     texts = _texts()
     data = [(t or "").encode() for t in texts]
