@@ -18,7 +18,6 @@ occur any number of times.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from functools import cache, reduce
 
@@ -27,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.common import saved, shared_folder, written
+from spokehouse.llm.common import removed, saved, written
 
 LENGTH = 200
 #: Suffixes are compared by their first bytes of this number before any longer match is looked for.
@@ -119,7 +118,7 @@ class SuffixFamily:
         self.suffixes: list[DataFrame] = []
         self.levels: list[tuple[int, DataFrame]] = []
         self.repeated: list[DataFrame] = []
-        self.tables: list[str] = []
+        self.tables: list[DataFrame] = []
 
     def add(self, documents: DataFrame) -> None:
         """Adds a batch: finds its heads in all levels, then merges levels of equal size."""
@@ -129,6 +128,7 @@ class SuffixFamily:
         self.repeated.append(new.where("again").select("core"))
         self.repeated += [new.join(level.hint("merge"), "core", "left_semi").select("core") for _, level in self.levels]
         self.suffixes.append(suffixes)
+        self.tables.append(suffixes)
         self.levels.append((1, new))
         while len(self.levels) > 1 and self.levels[-1][0] >= self.levels[-2][0]:
             (n, a), (m, b) = self.levels.pop(), self.levels.pop()
@@ -136,19 +136,19 @@ class SuffixFamily:
 
     def _sorted(self, heads: DataFrame) -> DataFrame:
         """``heads`` as a table in buckets, each sorted by head."""
-        spark, name = heads.sparkSession, f"suffix_heads_{uuid.uuid4().hex}"
-        table = heads.write.bucketBy(self.buckets, "core").sortBy("core").option("compression", "zstd")
-        table.saveAsTable(name, path=f"{shared_folder(heads)}/{name}")
-        self.tables.append(name)
-        return spark.table(name)
+        self.tables.append(written(heads, self.buckets, "core"))
+        return self.tables[-1]
 
     def matches(self) -> DataFrame:
         """The suffixes whose heads occur more than once."""
         heads = saved(reduce(DataFrame.union, self.repeated).distinct())
-        while self.tables:  # only their names go; the levels can still be read and added to
-            heads.sparkSession.sql(f"DROP TABLE {self.tables.pop()}")
         return reduce(DataFrame.union, self.suffixes).join(heads, "core", "left_semi")
 
+    def remove(self) -> None:
+        """Removes the files of the index, which take about as much space as the texts."""
+        removed(*self.tables)
+        self.tables.clear()
+
 
 def _compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ranges of strings that all occur elsewhere, and ranges to be compared more closely.
@@ -191,6 +191,7 @@ def repeated_ranges(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     for i in range(batches):
         family.add(documents.where(F.pmod(_key(), F.lit(batches)) == i))
     found, unsure = _compared(family.matches())
+    family.remove()
     spots = unsure.groupBy("key").agg(F.collect_list(F.struct("at", "start", "stop")).alias("spots"))  # as many as a text has suffixes
     texts = documents.select(_key(), "text").join(spots, "key")
     around = texts.select("key", F.encode("text", "UTF-8").alias("text"), F.explode("spots").alias("s")).select(

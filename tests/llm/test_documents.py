@@ -114,6 +114,17 @@ def test_levels_of_suffixes_are_merged_without_a_shuffle(documents):
     assert {r["key"] for r in family.matches().collect()} == {documents([texts[2]]).select(repeats._key()).first()[0]}
 
 
+def test_the_index_of_suffixes_can_be_removed(documents):
+    docs = documents(["made-up words " * 30])
+    folder = shared_folder(docs).removeprefix("file:")
+    before = set(os.listdir(folder))
+    family = repeats.SuffixFamily(4)
+    family.add(docs)
+    assert len({n for n in set(os.listdir(folder)) - before if n.startswith("table_")}) == 2
+    family.remove()
+    assert not {n for n in set(os.listdir(folder)) - before if n.startswith("table_")}
+
+
 def test_mix_meets_its_targets(documents):
     rng = random.Random(2)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(3000)]
