@@ -37,7 +37,8 @@ SHINGLE = 5
 SIMILARITY = (75, 100)
 #: Frequencies are counted for this many classes of hashes, whatever the corpus.
 SLOT_BITS = 22
-BLOCK = 1 << 20
+#: Bytes of text, and shingles, that a task works on at once.
+BLOCK = 1 << 18
 #: Pairs for each group around a shingle, on average, up to which all of them are compared.
 PAIRS = 8
 #: Pairs whose texts' shingles are held in memory at once.
@@ -107,10 +108,15 @@ def frequent_slots(documents: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
-            sets = list(shingles(batch["text"]))
-            if sets:
-                counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(counts))
+        held, size = [], 0
+        for found in shingles(text for batch in batches for text in batch["text"]):
+            held.append((found >> np.uint64(64 - SLOT_BITS)).astype(np.int32))
+            size += len(found)
+            if size > 4 * BLOCK:
+                counts += np.bincount(np.concatenate(held), minlength=len(counts))
+                held, size = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=len(counts))
         slots = np.flatnonzero(counts > 2 + 2 * counts.mean())
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
@@ -154,7 +160,7 @@ def _sets(documents: DataFrame, weights: Broadcast[np.ndarray]) -> DataFrame:
 
 
 def _prefix_shingles(documents: DataFrame, weights: Broadcast[np.ndarray]) -> DataFrame:
-    """``token``, ``grp`` and ``at`` (its place) for each shingle of the groups' prefixes; copies of a group are mostly left out.
+    """``token``, ``grp``, ``n`` and ``at`` (its place) for each shingle of the groups' prefixes; copies of a group are mostly left out.
 
     The prefixes are taken from the texts once more, as they would fill as much of a disk as these.
     """
@@ -162,43 +168,84 @@ def _prefix_shingles(documents: DataFrame, weights: Broadcast[np.ndarray]) -> Da
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         recent = set()
         for batch in batches:
-            new = {grp: prefix for _, prefix, grp in _prefixes(batch["text"], weights.value) if grp not in recent}
+            new = {grp: (prefix, len(found)) for found, prefix, grp in _prefixes(batch["text"], weights.value) if grp not in recent}
             if len(recent) > RECENT:
                 recent.clear()
             recent.update(new)
             if new:
-                sizes = list(map(len, new.values()))
-                yield pd.DataFrame({"token": np.concatenate(list(new.values())), "grp": np.repeat(np.array(list(new)), sizes), "at": np.concatenate(list(map(np.arange, sizes)))})
+                prefixes, n = zip(*new.values())
+                sizes = list(map(len, prefixes))
+                columns = np.concatenate(prefixes), np.repeat(np.array(list(new)), sizes), np.repeat(n, sizes), np.concatenate(list(map(np.arange, sizes)))
+                yield pd.DataFrame(dict(zip(("token", "grp", "n", "at"), columns)))
+
+    return documents.select("text").mapInPandas(run, "token long, grp long, n long, at long")
+
 
-    return documents.select("text").mapInPandas(run, "token long, grp long, at int")
+def _reach(n, at):
+    """How large another set can be, times the similarity's numerator, if a shingle at this place is the first that both share.
+
+    None of those before it is in the other set. Two sets can only be similar if each is within the other's reach.
+    """
+    a, b = SIMILARITY
+    return b * n - (a + b) * at
 
 
 def _shared(tokens: DataFrame) -> DataFrame:
-    """The rows of ``tokens`` whose token other groups have, too, and a few more.
+    """The rows of ``tokens`` whose token other groups have, too.
 
-    Most shingles occur once. All rows are sorted over the whole cluster, so
-    equal tokens are neighbours, and one that very many groups have spreads
-    over several tasks. The first and last row of a task have a neighbour in
-    another one; they stay, which costs two rows a task.
+    ``first`` tells whether it can be the first shingle that the group shares
+    with a similar one. Most shingles occur once, so all are sorted, and equal
+    ones are neighbours in one task.
     """
 
+    def kept(rows: pd.DataFrame) -> pd.DataFrame:
+        token, grp = rows["token"].to_numpy(), rows["grp"].to_numpy()
+        new = np.append(True, (token[1:] != token[:-1]) | (grp[1:] != grp[:-1]))
+        rows, token = rows[new], token[new]
+        start = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+        count = np.diff(np.append(start, len(rows)))
+        several = np.repeat(count > 1, count)
+        rows, count = rows[several], count[count > 1]
+        if not len(rows):
+            return rows.assign(first=False)
+        start = np.cumsum(count) - count
+        n = rows["n"].to_numpy()
+        reach = _reach(n, rows["at"].to_numpy())
+        # Of two groups, each is compared with the other; of more, with the best values among all.
+        two = np.repeat(count == 2, count)
+        least = np.where(two, np.repeat(np.add.reduceat(n, start), count) - n, np.repeat(np.minimum.reduceat(n, start), count))
+        most = np.where(two, np.repeat(np.add.reduceat(reach, start), count) - reach, np.repeat(np.maximum.reduceat(reach, start), count))
+        a, _ = SIMILARITY
+        return rows.assign(first=(a * least <= reach) & (a * n <= most))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, stays = None, True
+        held = []
         for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            token, grp = rows["token"].to_numpy(), rows["grp"].to_numpy()
-            new = np.append(True, (token[1:] != token[:-1]) | (grp[1:] != grp[:-1]))[: len(rows)]
-            rows, token = rows[new], token[new]
-            if len(rows):
-                same = token[1:] == token[:-1]
-                keep = np.append(stays, same) | np.append(same, False)
-                yield rows[:-1][keep[:-1]]
-                held, stays = rows[-1:], keep[-1]
-        if held is not None:
-            yield held
-
-    ordered = tokens.repartitionByRange("token", "grp").sortWithinPartitions("token", "grp")
-    return ordered.mapInPandas(run, "token long, grp long, at int").distinct()
+            token = batch["token"].to_numpy()
+            # The last token may go on in the next batch.
+            end = np.searchsorted(token, token[-1]) if len(token) else 0
+            if end:
+                yield kept(pd.concat([*held, batch[:end]]))
+                held = []
+            held.append(batch[end:])
+        if held:
+            yield kept(pd.concat(held))
+
+    ordered = tokens.repartition("token").sortWithinPartitions("token", "grp")
+    return ordered.mapInPandas(run, "token long, grp long, n long, at long, first boolean")
+
+
+def _comparable(tokens: DataFrame) -> DataFrame:
+    """The rows of ``tokens`` that groups share, of those groups that can be similar to another one.
+
+    So variants of a text that differ too much aren't compared with each
+    other, however many they are.
+    """
+    every = written(_shared(tokens))
+    near = every.where("first").select("grp").distinct()
+    found = written(every.join(near, "grp", "left_semi").drop("first"))
+    removed(every)
+    return found
 
 
 @F.pandas_udf(BinaryType())
@@ -257,9 +304,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = saved(_sets(documents, weights))
     # One row stands for each class.
     members = saved(sets.where("n > 0").groupBy("class").agg(F.first("grp").alias("grp"), F.first("n").alias("n"), F.min("row").alias("row")))
-    every = written(_shared(_prefix_shingles(documents, weights)).join(members.groupBy("grp").agg(F.first("n").alias("n")), "grp"))
-    shared = written(_comparable(every))
-    removed(every)
+    shared = _comparable(_prefix_shingles(documents, weights))
     several = members.groupBy("grp").count().where("count > 1").select("grp")
     wanted = written(members.join(shared.select("grp").union(several).distinct(), "grp").select("row"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -308,26 +353,6 @@ def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
     return saved(placed.join(joined, "component", "left").select("grp", "n", "row", F.coalesce("whole", "component").alias("component")))
 
 
-def _comparable(shared: DataFrame) -> DataFrame:
-    """The rows of groups that can be similar to another one, by the places of the shingles that they share.
-
-    The first shingle that two similar sets share lies so early in both that
-    enough others can follow. So variants of a text that differ too much
-    aren't compared with each other, however many they are.
-    """
-    a, b = SIMILARITY
-    # The limit of the smaller set; that of the larger one depends on both sizes.
-    early = (a + b) * F.col("at") <= (b - a) * F.col("n")
-    least = shared.where(early).groupBy("token").agg(F.min("n").alias("m"))
-    size = F.greatest(F.col("m"), F.ceil(a * F.col("n") / b))
-    first = shared.join(least, "token").where(early | ((a + b) * (F.col("n") - F.col("at")) >= a * (F.col("n") + size)))
-    first = written(first.select("token", "grp"))
-    several = first.groupBy("token").count().where("count > 1").select("token")
-    found = saved(first.join(several, "token", "left_semi").select("grp").distinct())
-    removed(first)
-    return shared.join(found, "grp", "left_semi")
-
-
 def _unsettled(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """The prefix shingles around which more than one component meets, with each group's least and greatest component."""
     ends = placed.groupBy("grp").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
@@ -352,11 +377,17 @@ def _central_pairs(rows: DataFrame, placed: DataFrame, turn: int) -> DataFrame:
 
 def _open_pairs(rows: DataFrame, placed: DataFrame) -> DataFrame:
     """All pairs of classes that can still be similar and lie in different components."""
-    other = rows.select("token", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "lo", "hi")])
+    a, _ = SIMILARITY
+    reaching = rows.select("token", "grp", "n", "lo", "hi", _reach(F.col("n"), F.col("at")).alias("reach"))
+    other = reaching.select("token", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "lo", "hi", "reach")])
     apart = "grp < grp_b AND NOT (lo = hi AND lo_b = hi_b AND lo = lo_b)"
-    a, b = SIMILARITY
-    near = rows.join(other, "token").where(apart).where((b * F.col("n") >= a * F.col("n_b")) & (b * F.col("n_b") >= a * F.col("n")))
-    near = near.groupBy("grp", "n", "grp_b", "n_b").count().where(_possible(F.col("n"), F.col("n_b"), F.col("count"))).select("grp", "grp_b")
+    # Only shingles that can be the first common ones bring groups together; then all that their prefixes share are counted.
+    near = reaching.join(other, "token").where(apart).where((a * F.col("n") <= F.col("reach_b")) & (a * F.col("n_b") <= F.col("reach")))
+    near = near.select("grp", "n", "grp_b", "n_b").distinct()
+    prefix = rows.groupBy("grp").agg(F.collect_list("token").alias("tokens"))
+    near = near.join(prefix, "grp").join(prefix.toDF("grp_b", "tokens_b"), "grp_b")
+    common = F.size(F.array_intersect("tokens", "tokens_b"))
+    near = near.where(_possible(F.col("n"), F.col("n_b"), common)).select("grp", "grp_b")
     mixed = placed.groupBy("grp").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l <> h")
     near = near.union(mixed.select("grp", F.col("grp").alias("grp_b")))
     side = placed.select(F.col("grp").alias("grp_b"), F.col("row").alias("b"), F.col("component").alias("component_b"))

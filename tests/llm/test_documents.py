@@ -80,6 +80,13 @@ def test_variants_that_differ_too_much_are_not_compared(spark):
     assert {r["grp"] for r in near_duplicates._comparable(shared).collect()} == {50, 51}
 
 
+def test_groups_are_compared_only_within_each_others_reach(spark):
+    # Ten of 75 shingles come before the first common one, so 65 can be common, but a set of 100 needs 75. The last two can be similar.
+    rows = [(1, 1, 10, 75), (1, 2, 5, 100), (2, 3, 0, 75), (2, 4, 25, 100)]
+    shared = spark.createDataFrame(rows, "token long, grp long, at int, n long")
+    assert {r["grp"] for r in near_duplicates._comparable(shared).collect()} == {3, 4}
+
+
 def test_intermediate_tables_are_removed(documents):
     docs = documents(_texts())
     folder = shared_folder(docs).removeprefix("file:")
