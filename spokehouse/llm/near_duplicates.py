@@ -220,10 +220,10 @@ def _shared(tokens: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
-        for batch in batches:
+        for batch in filter(len, batches):
             token = batch["token"].to_numpy()
             # The last token may go on in the next batch.
-            end = np.searchsorted(token, token[-1]) if len(token) else 0
+            end = np.searchsorted(token, token[-1])
             if end:
                 yield kept(pd.concat([*held, batch[:end]]))
                 held = []
